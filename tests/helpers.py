@@ -37,7 +37,7 @@ def norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted(((k, norm(x)) for k, x in zip(v.__fields__, v)), key=repr))
     if isinstance(v, dict):
         return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
