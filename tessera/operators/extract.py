@@ -77,3 +77,18 @@ def concat_fields(columns: list[str], sep: str = " ") -> Column:
             parts.append(F.lit(sep))
         parts.append(F.col(c))
     return F.concat(*parts)
+
+
+def index_actions(df: DataFrame, action: str, id_col: str, fields: dict[str, str],
+                  list_field: tuple[str, str] | None = None) -> DataFrame:
+    """Search-index batch records: ``type`` (``add`` or ``delete``), ``id`` and,
+    for adds, the named fields; ``list_field`` = (name, array column) is joined
+    by single spaces, NULL elements skipped."""
+    cols = [F.lit(action).alias("type"), F.col(id_col).alias("id")]
+    if action == "add":
+        for name, col in fields.items():
+            cols.append(F.col(col).alias(name))
+        if list_field is not None:
+            name, col = list_field
+            cols.insert(3, F.array_join(F.col(col), " ").alias(name))
+    return df.select(*cols)
