@@ -16,10 +16,13 @@ def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
-def normalize(a: Column) -> Column:
-    """Unit-length copy as ``array<double>``; cosine of unit vectors is their dot."""
-    n = norm(a)
-    return F.transform(a, lambda x: x.cast("double") / n)
+def scale(a: Column, divisor: Column) -> Column:
+    """Each element divided by ``divisor``, as ``array<double>``.
+
+    ``divisor`` must be a column computed beforehand (not an expression over
+    ``a``), or it would be re-evaluated for every element.
+    """
+    return F.transform(a, lambda x: x.cast("double") / divisor)
 
 
 def usable_vector(a: Column, dim: int) -> Column:

@@ -25,7 +25,7 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usable_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unit vectors ``(id, vec)`` of articles with a full, non-zero vector."""
+    """``(id, vec, norm)`` of articles with a full, non-zero vector."""
     return R.unit_vectors(articles(spark, tables_dir), REF, "article_vector", DIM)
 
 
@@ -111,7 +111,7 @@ def keyword_neighbors(spark: SparkSession, tables_dir: str, k: int = K) -> DataF
     """``(query_ref, neighbor_ref, rank)``: other articles by positive TF-IDF cosine."""
     docs = article_texts(spark, tables_dir)
     counts = R.term_counts(docs, "id", "text")
-    vocab = R.tfidf_vocabulary(docs, "id", "text", counts=counts)
+    vocab = R.term_idf(docs, counts)
     w = R.tfidf_weights(counts, vocab, id_col="id")
     q = w.withColumnRenamed("id", "query_ref")
     d = w.withColumnRenamed("id", "neighbor_ref")

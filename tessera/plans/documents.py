@@ -28,15 +28,14 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-length TF-IDF weight per (document, term)."""
     docs = documents(spark, tables_dir)
     counts = R.term_counts(docs, "doc_id", "text")
-    vocab = R.tfidf_vocabulary(docs, counts=counts)
-    return R.tfidf_weights(counts, vocab)
+    return R.tfidf_weights(counts, R.term_idf(docs, counts))
 
 
 def keyword_search(spark: SparkSession, tables_dir: str, k: int = SEARCH_K) -> DataFrame:
     """Best ``k`` documents per benchmark query by TF-IDF cosine."""
     docs = documents(spark, tables_dir)
     counts = R.term_counts(docs, "doc_id", "text")
-    vocab = R.tfidf_vocabulary(docs, counts=counts)
+    vocab = R.term_idf(docs, counts)
     postings = R.tfidf_weights(counts, vocab)
     queries = read_table(spark, tables_dir, "benchmark").select("item_id", "text")
     q_counts = R.term_counts(queries, "item_id", "text")

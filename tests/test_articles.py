@@ -21,11 +21,13 @@ def test_article_jobs_match_sql(spark, request, folder, job, sql):
 
 
 def test_exact_topk_tiles_agree_with_brute_force(spark):
-    from tessera.operators.retrieval import exact_topk
+    from tessera.operators.retrieval import exact_topk, unit_vectors
     rng = np.random.default_rng(3)
     vecs = rng.normal(size=(60, 8))
     vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
-    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vec array<double>")
+    raw = spark.createDataFrame([(i, (v * (i + 1)).tolist()) for i, v in enumerate(vecs)],
+                                "id long, vec array<double>")
+    df = unit_vectors(raw, "id", "vec", 8)
     got = {(r["query_id"], r["rank"]): r["neighbor_id"]
            for r in exact_topk(df, df, 4, block_rows=7).collect()}
     sims = vecs @ vecs.T
