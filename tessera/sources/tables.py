@@ -16,3 +16,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     plan built on top of the returned DataFrame.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """Path for ``readStream`` over table ``name``.
+
+    The streaming file source needs a directory or a glob, so the table path
+    is given as a one-match glob: it matches a single ``<name>.parquet`` file
+    as well as a folder of that name.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parq[u]et"
