@@ -230,7 +230,7 @@ def _sql_blank(c: str) -> str:
     return f"NULLIF(regexp_replace({c}, '^{ws}+|{ws}+$', '', 'g'), '')"
 
 
-_VOCAB_LINES = f"""
+_VOCAB_CHECKED = f"""
 lines AS (
   SELECT file_name, line_no, {', '.join(f'{_sql_blank(c)} AS {c}' for c in VOCAB_FIELDS)}
   FROM (SELECT DISTINCT ON (file_name, line_no) * FROM vocab_feed)),
@@ -239,7 +239,11 @@ checked AS (
                  WHEN {' OR '.join(f'length({c}) > {n}' for c, n in VOCAB_LIMITS.items())}
                  THEN 'too_long' END AS reason
   FROM lines),
-accepted AS (SELECT * FROM checked WHERE reason IS NULL),
+accepted AS (SELECT * FROM checked WHERE reason IS NULL)
+"""
+
+_VOCAB_LINES = f"""
+{_VOCAB_CHECKED},
 firsts AS (
   SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY ref ORDER BY file_name, line_no) rn
                  FROM accepted) WHERE rn = 1),
@@ -378,3 +382,86 @@ names AS (SELECT ref, arg_min(name, id) AS vocabulary_name FROM vocabularies GRO
 SELECT l.file_name, l.line_no, l.concept_id, l.vocabulary_ref, n.vocabulary_name
 FROM lines l LEFT JOIN names n ON l.vocabulary_ref = n.ref
 """
+
+
+# ------------------------------------------------------------ queued loads
+
+TASK_SCHEMA = "uuid string, file_id string, published_at timestamp, msg_id bigint"
+
+
+def vocabulary_tasks(queue: DataFrame) -> DataFrame:
+    """Well-formed vocabulary load tasks: ``(uuid, file_id, published_at, msg_id)``."""
+    from tessera.functions import json as J
+    v = J.parse("body")
+    return (queue.where(F.col("routing_key") == "etl.vocabulary")
+            .select(J.string_at(v, "$.uuid").alias("uuid"),
+                    J.string_at(v, "$.file_id").alias("file_id"),
+                    J.string_at(v, "$.document_type").alias("document_type"),
+                    "published_at", "msg_id", J.is_object(v).alias("_obj"))
+            .where(F.col("_obj") & F.col("uuid").isNotNull() & F.col("file_id").isNotNull()
+                   & (F.col("document_type") == "vocabulary"))
+            .select("uuid", "file_id", "published_at", "msg_id"))
+
+
+def load_tasks(tasks: DataFrame, feed: DataFrame, table: DataFrame) -> dict[str, DataFrame]:
+    """Run vocabulary load tasks in (published_at, msg_id) order, each all-or-nothing.
+
+    A task fails when its file has no line or any rejected line; its outcome
+    does not depend on the table, so all tasks resolve in one pass.  Lines of
+    succeeded tasks are inserted first-occurrence-wins in task order, then
+    line order, against the table as earlier tasks left it.
+    Returns ``status`` (uuid, file_id, status, rows_inserted) and ``snapshot``.
+    """
+    checked = checked_vocab_lines(feed)
+    per_file = checked.groupBy(F.col("file_name").alias("file_id")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("_bad"))
+    judged = (tasks.join(per_file, "file_id", "left")
+              .withColumn("status", F.when(F.coalesce(F.col("_lines"), F.lit(0)) == 0, "Failed")
+                          .when(F.col("_bad") > 0, "Failed").otherwise("Succeeded")))
+    ok = judged.where(F.col("status") == "Succeeded").select(
+        "uuid", "file_id", F.col("published_at").alias("_t"), F.col("msg_id").alias("_m"))
+    lines = (ok.join(checked.where(F.col("reason").isNull()).drop("reason")
+                     .withColumnRenamed("file_name", "file_id"), "file_id"))
+    order = ["_t", "_m", "line_no"]
+    snapshot, inserted = load.insert_new(
+        table, lines.select("uuid", *order, *VOCAB_FIELDS), key=["ref"], order=order)
+    counts = inserted.groupBy("uuid").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    status = (judged.join(counts, "uuid", "left")
+              .select("uuid", "file_id", "status",
+                      F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("long")
+                      .alias("rows_inserted")))
+    return {"status": status, "snapshot": snapshot}
+
+
+def task_file_loads_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch definition of the queued vocabulary loads: one status row per task."""
+    from tessera.operators.messages import one_per_message
+    queue = one_per_message(read_table(spark, tables_dir, "queue_messages"))
+    tasks = vocabulary_tasks(queue)
+    tasks = load.first_per_key(tasks, ["uuid"], ["published_at", "msg_id"])
+    return load_tasks(tasks, read_table(spark, tables_dir, "vocab_feed"),
+                      read_table(spark, tables_dir, "vocabularies"))["status"]
+
+
+TASK_FILE_LOADS_SQL = f"""
+WITH {_VOCAB_CHECKED},
+m AS (SELECT * FROM queue_messages
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY msg_id ORDER BY redelivered) = 1),
+t AS (SELECT json_extract_string(body, '$.uuid') AS uuid, json_extract_string(body, '$.file_id') AS file_id,
+             published_at, msg_id
+      FROM m WHERE routing_key = 'etl.vocabulary' AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_type(body, '$.uuid') = 'VARCHAR' AND json_type(body, '$.file_id') = 'VARCHAR'
+        AND json_type(body, '$.document_type') = 'VARCHAR'
+        AND json_extract_string(body, '$.document_type') = 'vocabulary'
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY uuid ORDER BY published_at, msg_id) = 1),
+per_file AS (SELECT file_name, COUNT(*) AS n, COUNT(reason) AS bad FROM checked GROUP BY file_name),
+judged AS (SELECT t.*, CASE WHEN COALESCE(p.n, 0) = 0 OR p.bad > 0 THEN 'Failed' ELSE 'Succeeded' END AS status
+           FROM t LEFT JOIN per_file p ON p.file_name = t.file_id),
+cand AS (SELECT j.uuid, j.published_at, j.msg_id, a.line_no, a.ref FROM judged j
+         JOIN accepted a ON a.file_name = j.file_id WHERE j.status = 'Succeeded'),
+firsts AS (SELECT * FROM cand QUALIFY ROW_NUMBER() OVER (PARTITION BY ref ORDER BY published_at, msg_id, line_no) = 1),
+ins AS (SELECT uuid, COUNT(*) AS n FROM firsts WHERE ref NOT IN (SELECT ref FROM vocabularies) GROUP BY uuid)
+SELECT j.uuid, j.file_id, j.status, COALESCE(ins.n, 0) AS rows_inserted
+FROM judged j LEFT JOIN ins USING (uuid)
+"""

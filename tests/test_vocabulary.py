@@ -22,3 +22,37 @@ CASES = [
 def test_vocabulary_jobs_match_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_task_loads_batch_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(V.task_file_loads_batch(spark, tables), V.TASK_FILE_LOADS_SQL, tables)
+
+
+def test_task_stream_equals_batch_after_restart(spark, sf001, tmp_path):
+    from tessera.streaming.jobs import VocabularyTaskStream
+    from tests.test_streaming import same, split_table
+    feed = spark.read.parquet(f"{sf001}/vocab_feed.parquet")
+    table = spark.read.parquet(f"{sf001}/vocabularies.parquet")
+    src, inbox, ck = f"{sf001}/queue_messages.parquet", str(tmp_path / "in"), str(tmp_path / "ck")
+    split_table(src, inbox, 4, first=2)
+    VocabularyTaskStream(spark, feed, table, str(tmp_path / "out")).run(inbox, ck, 1)
+    split_table(src, inbox, 4)
+    job = VocabularyTaskStream(spark, feed, table, str(tmp_path / "out"))
+    job.run(inbox, ck, 1)
+    job.close()
+    assert same(job.result(), V.task_file_loads_batch(spark, sf001))
+    assert job.current_table().count() >= table.count()
+
+
+def test_read_feed_round_trip(spark, tmp_path):
+    from tessera.sources.files import read_feed
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    # Made-up vocabulary lines, with a latin-1 accent, a short line and a blank field.
+    (folder / "v1.tsv").write_bytes("ref\tname\n R1 \tCaf\xe9\nR2\n\t \n".encode("latin-1"))
+    (folder / "v2.tsv").write_bytes(b"ref\tname\nR3\tX\n")
+    got = sorted(tuple(r) for r in read_feed(spark, str(folder), ["ref", "name"]).collect())
+    assert got == [("v1.tsv", 1, " R1 ", "Caf\xe9"), ("v1.tsv", 2, "R2", None),
+                   ("v1.tsv", 3, "", " "), ("v2.tsv", 1, "R3", "X")]
