@@ -92,3 +92,28 @@ def index_actions(df: DataFrame, action: str, id_col: str, fields: dict[str, str
             name, col = list_field
             cols.insert(3, F.array_join(F.col(col), " ").alias(name))
     return df.select(*cols)
+
+
+# Hosted document links and drive links, canonicalised by file id.
+DOCS_LINK = r"^https://docs\.google\.com/(?:document|spreadsheets|presentation)/d/([a-zA-Z0-9_-]+)(?:/|\z)"
+DRIVE_LINK = r"^https://drive\.google\.com/(?:file/d/|open\?id=)([a-zA-Z0-9_-]+)(?:/|\z)"
+DRIVE_CANONICAL = "https://drive.google.com/file/d/%s/view"
+BUCKET_SCHEME = "gs://"
+
+
+def normalize_source_uris(df: DataFrame, column: str) -> DataFrame:
+    """Add ``file_id``, ``normalized`` and ``status``: document and drive links
+    become the canonical drive form (``converted``, or ``valid`` when already
+    canonical), bucket paths pass through (``valid``), anything else is
+    ``invalid`` with a NULL ``normalized``."""
+    c = F.col(column)
+    docs_id = F.regexp_extract(c, DOCS_LINK, 1)
+    drive_id = F.regexp_extract(c, DRIVE_LINK, 1)
+    file_id = (F.when(F.coalesce(c.rlike(DOCS_LINK), F.lit(False)), docs_id)
+               .when(F.coalesce(c.rlike(DRIVE_LINK), F.lit(False)), drive_id))
+    canonical = F.format_string(DRIVE_CANONICAL, file_id)
+    is_bucket = F.coalesce(c.startswith(BUCKET_SCHEME), F.lit(False))
+    normalized = F.when(file_id.isNotNull(), canonical).when(is_bucket, c)
+    status = (F.when(file_id.isNotNull() & (canonical != c), "converted")
+              .when(normalized.isNotNull(), "valid").otherwise("invalid"))
+    return df.withColumns({"file_id": file_id, "normalized": normalized, "status": status})

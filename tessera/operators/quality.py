@@ -119,3 +119,25 @@ def check_constraints(df: DataFrame, key: str,
         rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
         parts.append(df.select(F.col(key), F.explode(rules).alias("rule")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# One lower-case UUID: 8-4-4-4-12 hexadecimal digits with hyphens.
+UUID_LINE = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
+
+def find_invalid_ids(lines: DataFrame, pattern: str = UUID_LINE, line: str = "line") -> DataFrame:
+    """Lines (with their file and number) that are not exactly one id; a NULL line is invalid."""
+    return lines.where(~F.coalesce(F.col(line).rlike(pattern), F.lit(False)))
+
+
+def check_id_files(lines: DataFrame, pattern: str = UUID_LINE, file_col: str = "file_name",
+                   line_no: str = "line_no", line: str = "line") -> DataFrame:
+    """Per file, classify the first row: ``match``, ``no_match`` or ``multiple_columns``
+    (the row splits into more than one comma-separated field)."""
+    first = lines.groupBy(file_col).agg(F.min_by(F.col(line), F.col(line_no)).alias("first_row"))
+    fields = F.split(F.coalesce(F.col("first_row"), F.lit("")), ",", -1)
+    return first.select(
+        file_col, "first_row",
+        F.when(F.size(fields) > 1, "multiple_columns")
+        .when(F.coalesce(F.col("first_row").rlike(pattern), F.lit(False)), "match")
+        .otherwise("no_match").alias("result"))
