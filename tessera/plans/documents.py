@@ -34,7 +34,7 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_search(spark: SparkSession, tables_dir: str, k: int = SEARCH_K) -> DataFrame:
     """Best ``k`` documents per benchmark query by TF-IDF cosine."""
     docs = documents(spark, tables_dir)
-    counts = R.term_counts(docs, "doc_id", "text")
+    counts = R.term_counts(docs, "doc_id", "text", materialize=True)
     vocab = R.term_idf(docs, counts)
     postings = R.tfidf_weights(counts, vocab)
     queries = read_table(spark, tables_dir, "benchmark").select("item_id", "text")
