@@ -437,7 +437,8 @@ def load_tasks(tasks: DataFrame, feed: DataFrame, table: DataFrame) -> dict[str,
 def task_file_loads_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch definition of the queued vocabulary loads: one status row per task."""
     from tessera.operators.messages import one_per_message
-    queue = one_per_message(read_table(spark, tables_dir, "queue_messages"))
+    queue = read_table(spark, tables_dir, "queue_messages")
+    queue = one_per_message(queue.where(F.col("routing_key") == "etl.vocabulary"))
     tasks = vocabulary_tasks(queue)
     tasks = load.first_per_key(tasks, ["uuid"], ["published_at", "msg_id"])
     return load_tasks(tasks, read_table(spark, tables_dir, "vocab_feed"),
