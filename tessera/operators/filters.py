@@ -41,17 +41,23 @@ def flag_like(df: DataFrame, column: str, pattern: str, name: str,
     return df.withColumn(name, c.like(pattern) if case_sensitive else c.ilike(pattern))
 
 
-def valid_coordinates(lat: str = "latitude", lon: str = "longitude") -> Column:
-    """Latitude in [-90, 90], longitude in [-180, 180], not both 0; NULL is invalid."""
+def coordinate_rule(lat: str = "latitude", lon: str = "longitude") -> Column:
+    """Latitude in [-90, 90], longitude in [-180, 180], not both 0 (NULL when unknown)."""
     la, lo = F.col(lat), F.col(lon)
-    cond = (la.between(-90.0, 90.0) & lo.between(-180.0, 180.0)
+    return (la.between(-90.0, 90.0) & lo.between(-180.0, 180.0)
             & ((la != 0.0) | (lo != 0.0)))
-    return F.coalesce(cond, F.lit(False))
+
+
+def valid_coordinates(lat: str = "latitude", lon: str = "longitude") -> Column:
+    """The coordinate rule as a boolean value; NULL coordinates are invalid."""
+    return F.coalesce(coordinate_rule(lat, lon), F.lit(False))
 
 
 def filter_valid_coordinates(df: DataFrame, lat: str = "latitude",
                              lon: str = "longitude") -> DataFrame:
-    return df.where(valid_coordinates(lat, lon))
+    """Keep valid positions.  The bare rule is used, so its range comparisons
+    reach the Parquet scan (a NULL result drops the row just the same)."""
+    return df.where(coordinate_rule(lat, lon))
 
 
 def filter_by_age(df: DataFrame, date_col: str, as_of: dt.date | dt.datetime, min_days: int,
