@@ -69,3 +69,17 @@ def test_speed_excess_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     want = B.bus_speed_excesses(spark, sf001)
     assert got.count() == got.select("vehicle_id", "window_start").distinct().count()
     assert same(got, want)
+
+
+def test_leased_cache_stream_equals_batch_after_restart(spark, sf001, tmp_path):
+    src = f"{sf001}/queue_messages.parquet"
+    feed, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    split_table(src, feed, 5, first=2)
+    jobs.LeasedCacheStream(spark, str(tmp_path / "out")).run(feed, ck, max_files_per_trigger=1)
+    split_table(src, feed, 5)
+    job = jobs.LeasedCacheStream(spark, str(tmp_path / "out"))
+    job.run(feed, ck, max_files_per_trigger=1)
+    job.close()
+    got = job.result()
+    assert got.count() == got.select("msg_id").distinct().count()
+    assert same(got, Q.cache_leased_state(spark, sf001))
