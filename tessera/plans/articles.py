@@ -144,7 +144,7 @@ def article_index_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_index_batches(spark: SparkSession, tables_dir: str, out_dir: str,
                         batch_rows: int = 1000) -> str:
     """Write the add records as JSON batch files of at most ``batch_rows`` records."""
-    (article_index_batch(spark, tables_dir).write.mode("overwrite")
+    (article_index_batch(spark, tables_dir).write.mode("errorifexists")
      .option("maxRecordsPerFile", batch_rows).option("ignoreNullFields", "false").json(out_dir))
     return out_dir
 

@@ -81,8 +81,8 @@ def report_distinct(spark: SparkSession, tables_dir: str,
 
 def report_export_csv(spark: SparkSession, tables_dir: str,
                       out_dir: str | None = None) -> DataFrame:
-    """Export the report as a UTF-8 CSV folder with header (replacing earlier
-    output) and return the folder read back with the table's schema."""
+    """Export the report as a UTF-8 CSV folder with header (a new folder per
+    export) and return the folder read back with the table's schema."""
     df = _report(spark, tables_dir)
     path = out_dir or new_run_dir(spark, "report_export_csv")
     sinks.export_csv(df, path)

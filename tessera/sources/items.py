@@ -24,5 +24,5 @@ def parquet_to_items(spark, paths: list[str], key: str) -> DataFrame:
 def write_items(items: DataFrame, path: str, batch_rows: int = 25) -> None:
     """Write items as JSON Lines files of at most ``batch_rows`` records each,
     the batch size a key-value store accepts per request."""
-    (items.write.mode("overwrite").option("maxRecordsPerFile", batch_rows)
+    (items.write.mode("errorifexists").option("maxRecordsPerFile", batch_rows)
      .option("ignoreNullFields", "false").json(path))

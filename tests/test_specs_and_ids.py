@@ -6,6 +6,7 @@ from tessera.operators import extract, quality, specs
 
 
 def test_invalid_ids_and_first_rows(spark):
+    # Made-up id lines for the test, some deliberately malformed.
     good = "123e4567-e89b-12d3-a456-426614174000"
     rows = [("a.csv", 1, good), ("a.csv", 2, good.upper()), ("a.csv", 3, good + "\n"),
             ("a.csv", 4, None), ("b.csv", 1, f"{good},x"), ("c.csv", 2, "nope"),
@@ -34,6 +35,7 @@ def test_normalize_source_uris(spark):
 
 
 def test_api_specs(spark):
+    # Made-up API specification for the test.
     doc = {"paths": {"/b": {"get": {"tags": ["users", "admin"]}, "post": {},
                             "parameters": []},
                      "/a": {"delete": {"tags": []}, "put": {"tags": ["users"]}, "head": {}}}}
@@ -59,6 +61,7 @@ def test_yaml_specs(spark):
 
 
 def test_request_collections(spark):
+    # Made-up request collection for the test.
     coll = {"item": [
         {"name": "Users", "item": [
             {"name": "list", "request": {"method": "GET", "url": {
