@@ -165,7 +165,7 @@ def article_embed(spark: SparkSession, tables_dir: str, dim: int = DIM,
     return out.select(F.col("id").alias(REF), "embedding")
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what each job returns, used by the tests.
 _USABLE = """
 u AS (SELECT opensearch_ref_id AS id, article_title AS title,
              CAST(article_vector AS DOUBLE[]) AS v FROM articles

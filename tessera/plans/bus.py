@@ -119,7 +119,7 @@ def write_rollups(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[st
     return paths
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what each job returns, used by the tests.
 _KEPT = """
 kept AS (SELECT * FROM bus_reports WHERE latitude BETWEEN -90 AND 90
          AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0))

@@ -69,7 +69,7 @@ def document_line_context(spark: SparkSession, tables_dir: str,
             .select("doc_id", "line_no", "line", "is_match"))
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what each job returns, used by the tests.
 _TOKENS = """
 toks AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{2,}')) AS term
          FROM documents),

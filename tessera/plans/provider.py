@@ -188,7 +188,7 @@ def stale_email_status(spark: SparkSession, tables_dir: str,
             .agg(F.max("age_days").cast("int").alias("age_days")))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns.
+# DuckDB SQL stating what each job returns, used by the tests.
 _NULL_SUM = " + ".join(f"(CAST({c} IS NULL AS INTEGER))" for c in REPORT_COLUMNS)
 
 REPORT_NULL_HISTOGRAM_SQL = f"""

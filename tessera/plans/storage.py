@@ -42,7 +42,7 @@ def object_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("bucket", "key", extract.safe_file_name(F.col("key")).alias("name"))
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what each job returns, used by the tests.
 _OBJECTS = "o AS (SELECT DISTINCT ON (bucket, key) * FROM object_listing)"
 
 FILE_MANIFEST_SQL = f"""

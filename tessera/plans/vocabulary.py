@@ -224,7 +224,7 @@ def concept_vocabulary_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
         *LINE_KEY, "concept_id", "vocabulary_ref", "vocabulary_name")
 
 
-# Reference SQL (DuckDB dialect).  White space = \p{Z} plus the ASCII controls and NEL.
+# DuckDB SQL stating what each job returns.  White space = \p{Z} plus the ASCII controls and NEL.
 def _sql_blank(c: str) -> str:
     ws = r"[\s\p{Z}\x{0B}\x{85}]"
     return f"NULLIF(regexp_replace({c}, '^{ws}+|{ws}+$', '', 'g'), '')"
@@ -416,10 +416,10 @@ def load_tasks(tasks: DataFrame, feed: DataFrame, table: DataFrame) -> dict[str,
     per_file = checked.groupBy(F.col("file_name").alias("file_id")).agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("_bad"))
-    judged = (tasks.join(per_file, "file_id", "left")
+    decided = (tasks.join(per_file, "file_id", "left")
               .withColumn("status", F.when(F.coalesce(F.col("_lines"), F.lit(0)) == 0, "Failed")
                           .when(F.col("_bad") > 0, "Failed").otherwise("Succeeded")))
-    ok = judged.where(F.col("status") == "Succeeded").select(
+    ok = decided.where(F.col("status") == "Succeeded").select(
         "uuid", "file_id", F.col("published_at").alias("_t"), F.col("msg_id").alias("_m"))
     lines = (ok.join(checked.where(F.col("reason").isNull()).drop("reason")
                      .withColumnRenamed("file_name", "file_id"), "file_id"))
@@ -427,7 +427,7 @@ def load_tasks(tasks: DataFrame, feed: DataFrame, table: DataFrame) -> dict[str,
     snapshot, inserted = load.insert_new(
         table, lines.select("uuid", *order, *VOCAB_FIELDS), key=["ref"], order=order)
     counts = inserted.groupBy("uuid").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    status = (judged.join(counts, "uuid", "left")
+    status = (decided.join(counts, "uuid", "left")
               .select("uuid", "file_id", "status",
                       F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("long")
                       .alias("rows_inserted")))
@@ -457,12 +457,12 @@ t AS (SELECT json_extract_string(body, '$.uuid') AS uuid, json_extract_string(bo
         AND json_extract_string(body, '$.document_type') = 'vocabulary'
       QUALIFY ROW_NUMBER() OVER (PARTITION BY uuid ORDER BY published_at, msg_id) = 1),
 per_file AS (SELECT file_name, COUNT(*) AS n, COUNT(reason) AS bad FROM checked GROUP BY file_name),
-judged AS (SELECT t.*, CASE WHEN COALESCE(p.n, 0) = 0 OR p.bad > 0 THEN 'Failed' ELSE 'Succeeded' END AS status
+decided AS (SELECT t.*, CASE WHEN COALESCE(p.n, 0) = 0 OR p.bad > 0 THEN 'Failed' ELSE 'Succeeded' END AS status
            FROM t LEFT JOIN per_file p ON p.file_name = t.file_id),
-cand AS (SELECT j.uuid, j.published_at, j.msg_id, a.line_no, a.ref FROM judged j
+cand AS (SELECT j.uuid, j.published_at, j.msg_id, a.line_no, a.ref FROM decided j
          JOIN accepted a ON a.file_name = j.file_id WHERE j.status = 'Succeeded'),
 firsts AS (SELECT * FROM cand QUALIFY ROW_NUMBER() OVER (PARTITION BY ref ORDER BY published_at, msg_id, line_no) = 1),
 ins AS (SELECT uuid, COUNT(*) AS n FROM firsts WHERE ref NOT IN (SELECT ref FROM vocabularies) GROUP BY uuid)
 SELECT j.uuid, j.file_id, j.status, COALESCE(ins.n, 0) AS rows_inserted
-FROM judged j LEFT JOIN ins USING (uuid)
+FROM decided j LEFT JOIN ins USING (uuid)
 """
