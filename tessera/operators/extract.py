@@ -117,3 +117,28 @@ def normalize_source_uris(df: DataFrame, column: str) -> DataFrame:
     status = (F.when(file_id.isNotNull() & (canonical != c), "converted")
               .when(normalized.isNotNull(), "valid").otherwise("invalid"))
     return df.withColumns({"file_id": file_id, "normalized": normalized, "status": status})
+
+
+def find_documents(df: DataFrame, json_col: str, selector: dict, fields: list[str],
+                   key: str | None = None) -> DataFrame:
+    """Schemaless selector over JSON text: rows whose document is an object with
+    every ``selector`` field equal to the given value, exactly typed (a string
+    matches only a JSON string, a number only a JSON number, a boolean only a
+    JSON boolean); a missing field or malformed JSON does not match.  Returns
+    ``key`` (when given) and each of ``fields`` as text, NULL when missing."""
+    from tessera.functions import json as J
+    v = J.parse(F.col(json_col))
+    cond = J.is_object(v)
+    for name, want in selector.items():
+        path = f"$.{name}"
+        if isinstance(want, bool):
+            hit = (J.type_of(v, path) == "BOOLEAN") & (F.try_variant_get(v, path, "boolean") == want)
+        elif isinstance(want, (int, float)):
+            t = J.type_of(v, path)
+            hit = ((t.isin(J.INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"))
+                   & (F.try_variant_get(v, path, "double") == float(want)))
+        else:
+            hit = J.string_at(v, path) == want
+        cond = cond & F.coalesce(hit, F.lit(False))
+    out = [F.col(key)] if key else []
+    return df.where(cond).select(*out, *[J.text_at(v, f"$.{f}").alias(f) for f in fields])

@@ -156,3 +156,24 @@ def load_audit(outcomes: DataFrame, file_col: str, outcome_col: str,
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def upsert(target: DataFrame, incoming: DataFrame, key: list[str], order: list[str],
+           id_col: str = "id", action: str = "action") -> DataFrame:
+    """Insert new keys and replace existing ones; the last incoming row per key
+    (by ``order``) wins.  Every target row with a replaced key keeps its id and
+    takes the incoming values (``update``); new keys get ids after the target's
+    maximum in ``order`` of their winning row (``insert``); other target rows
+    stay (``unchanged``)."""
+    value_cols = [c for c in target.columns if c != id_col and c not in key]
+    winners = last_per_key(incoming.select(*key, *order, *value_cols), key, order)
+    keys = target.select(*key).distinct()
+    replaced = (target.select(id_col, *key).join(winners.drop(*order), key, "inner")
+                .withColumn(action, F.lit("update")))
+    unchanged = (target.join(winners.select(*key), key, "left_anti")
+                 .withColumn(action, F.lit("unchanged")))
+    fresh = winners.join(keys, key, "left_anti")
+    inserted = (assign_ids(fresh, [F.col(c) for c in order], max_value(target, id_col) + 1, id_col)
+                .withColumn(action, F.lit("insert")))
+    columns = [*target.columns, action]
+    return union_all([d.select(*columns) for d in (unchanged, replaced, inserted)])

@@ -66,3 +66,24 @@ def test_topic_routing_runs_on_a_stream(spark, tmp_path):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.sql("SELECT queue, msg_id FROM routed_test").collect())
     assert got == [("app_debug", 2), ("kernel", 1)]
+
+
+def test_find_documents_typed_selector(spark):
+    # Made-up documents for the test, one deliberately truncated.
+    docs = [(1, '{"type": "vocabulary", "uuid": "u1", "n": 3}'), (2, '{"type": "vocabulary"'),
+            (3, '{"type": ["vocabulary"], "uuid": "u3"}'), (4, '{"type": "vocabulary", "n": "3"}'),
+            (5, '{"type": "vocabulary", "n": 3.0, "uuid": 5}')]
+    df = spark.createDataFrame(docs, "id long, body string")
+    got = sorted(tuple(r) for r in extract.find_documents(
+        df, "body", {"type": "vocabulary", "n": 3}, ["uuid"], key="id").collect())
+    assert got == [(1, "u1"), (5, "5")]
+
+
+def test_upsert_actions(spark):
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "b", "y2")],
+                                   "id long, k string, v string")
+    incoming = spark.createDataFrame([("b", 2, "new"), ("b", 1, "old"), ("c", 5, "c1"),
+                                      ("d", 4, None)], "k string, seq long, v string")
+    got = sorted(tuple(r) for r in load.upsert(target, incoming, ["k"], ["seq"]).collect())
+    assert got == [(1, "a", "x", "unchanged"), (2, "b", "new", "update"),
+                   (3, "b", "new", "update"), (4, "d", None, "insert"), (5, "c", "c1", "insert")]
