@@ -27,7 +27,8 @@ WHERE r.r_name = :region AND l.l_shipdate >= :shipped_from
 GROUP BY n.n_name, YEAR(o.o_orderdate)
 """
 
-DEFAULT_PARAMS = {"region": "ASIA", "shipped_from": dt.datetime(1997, 1, 1)}
+# A date parameter compares with the wall-clock ship date without any zone.
+DEFAULT_PARAMS = {"region": "ASIA", "shipped_from": dt.date(1997, 1, 1)}
 
 
 def sql_query(spark: SparkSession, tables_dir: str, query: str = REGION_REVENUE_SQL,
