@@ -27,7 +27,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     are refined in three steps: rows that share their length with no other row
     leave first, then those whose length and prefix hash are unique; only the
     rest are hashed in full.  The counts of the first two steps come from a
-    narrow table of lengths and prefix hashes, never from the texts again.
+    table of group sizes by length and prefix hash, never from the texts again.
 
     Adds ``keep_id`` (id of the row that stays), ``group_size``, ``kept`` and
     ``text_sha256`` (of the compared text, in hex; NULL where no full hash was
@@ -43,10 +43,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .withColumn("_len", F.length("_same"))
             .withColumn("_prefix", F.xxhash64(F.substring("_same", 1, prefix_chars))))
 
-    profile = tables.table(rows.select("_len", "_prefix"), "profile")
-    by_length = profile.groupBy("_len").count().where("count > 1").select("_len")
-    by_prefix = (profile.join(by_length, "_len", "left_semi")
-                 .groupBy("_len", "_prefix").count().where("count > 1")
+    sizes = tables.table(rows.groupBy("_len", "_prefix").count(), "sizes")
+    by_length = sizes.groupBy("_len").agg(F.sum("count").alias("rows")).where("rows > 1")
+    by_prefix = (sizes.where("count > 1").join(by_length, "_len", "left_semi")
                  .select("_len", "_prefix", F.lit(True).alias("_open")))
     by_prefix = tables.table(by_prefix, "open_groups")
 

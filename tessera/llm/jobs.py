@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.simhash import simhash_groups
 from tessera.sources.tables import read_table
 
 
@@ -15,6 +16,12 @@ def mark_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by SimHash fingerprints of 3-word shingles that differ in at most 2 bits."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return simhash_groups(docs, words=3, max_bits=2)
+
+
 EXACT_DUPLICATES_SQL = """
 WITH n AS (SELECT doc_id, length(coalesce(text, '')) AS chars,
                   sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]', '', 'g')) AS text_sha256
