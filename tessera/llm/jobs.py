@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.language_id import held_out, identify_languages
 from tessera.llm.simhash import simhash_groups
 from tessera.sources.tables import read_table
 
 
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, from a model that a fifth of the documents is kept out of."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    labelled = docs.where(~held_out()).select("text", "lang")
+    found = identify_languages(docs.select("doc_id", "text"), labelled)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def mark_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of texts equal without white space."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
