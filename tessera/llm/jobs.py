@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm.byte_bpe import decode_ids, encode_texts
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.language_id import held_out, identify_languages
 from tessera.llm.simhash import simhash_groups
@@ -18,6 +22,20 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes that they decode to."""
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return decode_ids(encode_texts(docs, path), path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def mark_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of texts equal without white space."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -7,18 +7,19 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.ragged import blocks
+
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
 BUCKETS_LOG2 = 18
 LEXICON = 20_000
 SPAN, LENGTH, SEQUENCES, STEPS, RATE, DECAY = 12, 48, 1_000, 60, 0.3, 1e-5
-BLOCK_CHARS, BLOCK_WORDS, CACHE_WORDS = 6_000_000, 50_000, 600_000
+BLOCK_BYTES, BLOCK_WORDS, CACHE_WORDS = 6_000_000, 50_000, 600_000
 FIRST, LAST = 2, 3  # mark the ends of a word in its n-grams
 
 
@@ -230,18 +231,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "te
         ids: dict[str, int] = {}
         known = np.empty((0, len(model.langs)), np.float32)
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col))
-            ends = np.cumsum(pc.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
-            i = 0
-            while i < len(texts):
-                before = ends[i - 1] if i else 0
-                j = max(i + 1, int(np.searchsorted(ends, before + BLOCK_CHARS, side="right")))
+            for part in blocks(batch, text_col, BLOCK_BYTES):
                 if len(ids) > CACHE_WORDS:
                     ids, known = {}, known[:0]
-                columns, known = label(texts[i:j].to_pylist(), ids, known)
-                yield pa.RecordBatch.from_arrays([*batch.slice(i, j - i).columns, *columns],
-                                                 [*batch.schema.names, *results])
-                i = j
+                columns, known = label(part.column(text_col).to_pylist(), ids, known)
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *results])
 
     rows = docs.drop(*results)
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
