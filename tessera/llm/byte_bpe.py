@@ -18,7 +18,7 @@ from tessera.llm.ragged import WordIds, blocks
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_KEPT = 500_000
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 NONE = np.iinfo(np.int32).max
 
 

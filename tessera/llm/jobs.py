@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import json_tokenizer
 from tessera.llm.byte_bpe import decode_ids, encode_texts
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.language_id import held_out, identify_languages
+from tessera.llm.packing import pack
 from tessera.llm.simhash import simhash_groups
 from tessera.sources.tables import read_table
 
@@ -43,6 +45,12 @@ def mark_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids go in training sequences of 2048 ids."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pack(json_tokenizer.encode_texts(docs, tokenizer_file("word_bpe_49k.json"), end_id=1), capacity=2048)
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents linked by SimHash fingerprints of 3-word shingles that differ in at most 2 bits."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
