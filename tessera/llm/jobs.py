@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tessera.llm import json_tokenizer
 from tessera.llm.byte_bpe import decode_ids, encode_texts
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.grammar import read_token_files, write_token_files
 from tessera.llm.language_id import held_out, identify_languages
 from tessera.llm.packing import pack
 from tessera.llm.simhash import simhash_groups
+from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
 
@@ -45,6 +47,15 @@ def mark_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def write_and_read_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files; digests of what the files hold."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = new_run_dir(spark, "token_files")
+    write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's token ids go in training sequences of 2048 ids."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
