@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from tessera.llm import json_tokenizer
 from tessera.llm.byte_bpe import decode_ids, encode_texts
+from tessera.llm.chat_format import rotate_perspectives
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.grammar import read_token_files, write_token_files
 from tessera.llm.language_id import held_out, identify_languages
 from tessera.llm.packing import pack
 from tessera.llm.simhash import simhash_groups
+from tessera.llm.url_filter import Rule, filter_urls
+from tessera.llm.vector_dedup import near_duplicate_vectors
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
+URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
+
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main language of every document, from a model that a fifth of the documents is kept out of."""
@@ -40,6 +46,12 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to allow and which to block, by listed rules and learned path templates."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
 def mark_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of texts equal without white space."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -56,6 +68,11 @@ def write_and_read_token_files(spark: SparkSession, tables_dir: str) -> DataFram
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation from the point of view of each of its participants."""
+    return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's token ids go in training sequences of 2048 ids."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -68,6 +85,11 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash_groups(docs, words=3, max_bits=2)
 
 
+def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.9 or more, and the one that stays of each group."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
 EXACT_DUPLICATES_SQL = """
 WITH n AS (SELECT doc_id, length(coalesce(text, '')) AS chars,
                   sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]', '', 'g')) AS text_sha256
