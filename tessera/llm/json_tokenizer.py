@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -19,17 +20,19 @@ from pyspark.sql import types as T
 from tessera.llm.byte_bpe import PATTERN
 from tessera.llm.ragged import WordIds, blocks
 
-WORDS_KEPT = 700_000
-BLOCK_BYTES = 24_000_000
+WORDS_KEPT, PARTS_KEPT = 800_000, 500_000
+BLOCK_BYTES = 8_000_000
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # Two white-space characters of Unicode side by side, for Arrow's regular expressions.
 SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 # Characters that normalisation leaves alone, apart from their case.
 PLAIN = re.compile(r"[\n -~\u00a1-\u00ac\u00ae-\u012f]*")
+STOPS = (".", ",", ";", ":", "!", "?")
 # How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the rest from U+0100 on.
 VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 WRITTEN = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+SPACE_WRITTEN, LINE_WRITTEN = chr(WRITTEN[0x20]), chr(WRITTEN[0x0A])
 
 
 class JsonTokenizer:
@@ -49,12 +52,14 @@ class JsonTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words, self.parts = WordIds(WORDS_KEPT), WordIds(WORDS_KEPT // 2)
+        self.model = self.tokenizer.model
+        self.words, self.parts = WordIds(WORDS_KEPT), WordIds(PARTS_KEPT)
         with open(path, encoding="utf-8") as file:
             rules = json.dumps({k: v for k, v in json.load(file).items() if k.endswith("izer")}, ensure_ascii=False)
         pattern = re.search(r'"Split", "pattern": \{"Regex": ("(?:[^"\\]|\\.)*")', rules)
         self.split = regex.compile(json.loads(pattern[1]) if pattern else PATTERN).findall
-        self.lower = '"Lowercase"' in rules
+        self.case = str.lower if '"Lowercase"' in rules else str
+        self.space = " " if self.split(" a") == [" a"] else ""
 
     def encode(self, texts: pa.StringArray, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one text after the other, and the bounds of each text.
@@ -83,7 +88,11 @@ class JsonTokenizer:
             closed[np.arange(len(numbered)) + np.repeat(np.arange(len(lengths)), lengths)] = numbered
             numbered, lengths = closed, lengths + 1
         if new := self.words.new():
-            self.words.add(*self.encode_words(new))
+            gc.disable()  # its passes over all cached words cost more than the small lists made here
+            try:
+                self.words.add(*self.encode_words(new))
+            finally:
+                gc.enable()
         bounds = np.concatenate(([0], np.cumsum(np.diff(self.words.bounds)[numbered])))
         return self.words.text(numbered), bounds[np.concatenate(([0], np.cumsum(lengths)))]
 
@@ -91,15 +100,7 @@ class JsonTokenizer:
         """Ids of words behind a space, of first words (tuples) and of ids that stand for themselves."""
         if len(self.parts.index) > self.parts.limit:
             self.parts.clear()
-        parts = []
-        for key in keys:
-            word = key[0] if isinstance(key, tuple) else " " + key if isinstance(key, str) else ""
-            if isinstance(key, int):
-                parts.append([key])
-            elif PLAIN.fullmatch(word):
-                parts.append(self.split(word.lower() if self.lower else word))
-            else:
-                parts.append([(word,)])
+        parts = [self.cut(key) for key in keys]
         numbered = self.parts.number(list(chain.from_iterable(parts)))
         if new := self.parts.new():
             ids = [self.encode_part(p) for p in new]
@@ -109,13 +110,27 @@ class JsonTokenizer:
         ends = np.cumsum([0, *map(len, parts)])
         return self.parts.text(numbered), np.diff(before[ends])
 
+    def cut(self, key: str | tuple[str] | int) -> list[str | tuple[str] | int]:
+        """Parts of a word that its model encodes on their own; a tuple needs all steps of the file."""
+        if isinstance(key, int):
+            return [key]
+        if isinstance(key, str):
+            stem, stop = (key[:-1], [key[-1]]) if key[-1:] in STOPS else (key, [])
+            if stem.isalpha() and (stem.isascii() or PLAIN.fullmatch(stem)):
+                return [self.space + self.case(stem), *stop]
+        word = key[0] if isinstance(key, tuple) else " " + key
+        return self.split(self.case(word)) if PLAIN.fullmatch(word) else [(word,)]
+
     def encode_part(self, part: str | tuple[str] | int) -> list[int]:
         if isinstance(part, int):
             return [part]
         if isinstance(part, tuple):
             return self.tokenizer.encode(part[0], add_special_tokens=False).ids
-        written = part.encode().decode("latin-1").translate(WRITTEN)
-        return [token.id for token in self.tokenizer.model.tokenize(written)]
+        if part.isascii():
+            part = part.replace(" ", SPACE_WRITTEN).replace("\n", LINE_WRITTEN)
+        else:
+            part = part.encode().decode("latin-1").translate(WRITTEN)
+        return [token.id for token in self.model.tokenize(part)]
 
 
 @lru_cache(maxsize=2)
