@@ -14,6 +14,7 @@ from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.grammar import read_token_files, write_token_files
 from tessera.llm.language_id import held_out, identify_languages
 from tessera.llm.packing import pack
+from tessera.llm.repeats import cut_repeats
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.url_filter import Rule, filter_urls
 from tessera.llm.vector_dedup import near_duplicate_vectors
@@ -73,6 +74,12 @@ def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more from earlier documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return cut_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's token ids go in training sequences of 2048 ids."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
