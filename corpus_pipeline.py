@@ -1,14 +1,33 @@
-"""The corpus pipeline: documents in, packed training sequences out.
+"""The corpus pipeline: documents in, a packing plan for training sequences out.
 
 ``STAGES`` lists its steps in order.  Each takes ``(spark, docs, tables_dir)``
-and works on all rows that its predecessor kept.
+and works on all rows that its predecessor kept.  All but the last return the
+columns of ``documents``; every result is written and read again before the next
+step, so a lost executor costs at most one step's running tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.llm import json_tokenizer
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.jobs import tokenizer_file
+from tessera.llm.language_id import UNKNOWN, identify_languages
+from tessera.llm.packing import pack
+from tessera.llm.repeats import cut_repeats
+from tessera.llm.scratch import Scratch
+from tessera.llm.simhash import simhash_groups
+from tessera.sources.tables import read_table
+
+LEAST_SHARE = 0.4  # texts that switch between two languages stay
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents go that have no letters, or no language for 40 % of their words."""
+    found = identify_languages(docs, docs.select("text", "lang"))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -16,6 +35,44 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return exact_duplicates(docs).where("kept").select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest id stays of those linked by SimHash fingerprints."""
+    groups = simhash_groups(docs, words=3, max_bits=2)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Passages of 50 bytes or more stay in the first document that has them.
+
+    Characters that a cut leaves incomplete go with it, and so do documents of
+    which nothing is left.
+    """
+    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    rest = cut_repeats(docs).withColumn("text", left).where("n_removed = 0 OR text <> ''")
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def plan_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Where each document's token ids go in sequences of 2048."""
+    ids = json_tokenizer.encode_texts(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pack(ids, capacity=2048)
+
+
 STAGES = [
+    ("language_id", keep_known_languages),
     ("exact_dedup", drop_exact_duplicates),
+    ("near_dedup", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("packing", plan_sequences),
 ]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` of a folder."""
+    docs, tables, before = read_table(spark, tables_dir, "documents"), Scratch(spark, "corpus_pipeline"), None
+    for name, stage in STAGES:
+        docs = tables.table(stage(spark, docs, tables_dir), name)
+        if before:
+            tables.drop(before)
+        before = name
+    return docs
