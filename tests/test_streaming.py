@@ -1,12 +1,14 @@
 """Streams equal their batch definitions across several micro-batches and a restart."""
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
 
 from tessera.plans import bus as B
 from tessera.plans import messages as Q
-from tessera.streaming import jobs
+from tessera.streaming import jobs, ordered
 from tests.helpers import spark_rows
 
 
@@ -55,31 +57,70 @@ def test_fanout_and_hits_equal_batch(spark, sf001, tmp_path):
     assert same(jobs.latest_epoch(spark, out), Q.hit_counts(spark, sf001))
 
 
-def test_speed_excess_stream_equals_batch_after_restart(spark, sf001, tmp_path):
-    src = f"{sf001}/bus_reports.parquet"
+def run_in_steps(job, src, tmp_path, parts, stops):
+    """Feed the table in files, with a new job object after each stop, then close."""
     feed, ck = str(tmp_path / "in"), str(tmp_path / "ck")
-    split_table(src, feed, 5, first=2)
-    job = jobs.SpeedExcessStream(spark, str(tmp_path / "out"))
-    job.run(feed, ck, max_files_per_trigger=1)
-    split_table(src, feed, 5)
-    job = jobs.SpeedExcessStream(spark, str(tmp_path / "out"))
-    job.run(feed, ck, max_files_per_trigger=1)
-    job.close()
-    got = job.result()
-    want = B.bus_speed_excesses(spark, sf001)
+    for first in (*stops, None):
+        split_table(src, feed, parts, first=first)
+        job().run(feed, ck, max_files_per_trigger=1)
+    job().close(feed, ck)
+    return job().result()
+
+
+def test_speed_excess_stream_equals_batch_after_restarts(spark, sf001, tmp_path):
+    got = run_in_steps(lambda: ordered.SpeedExcessStream(spark, str(tmp_path / "out")),
+                       f"{sf001}/bus_reports.parquet", tmp_path, 4, (1, 2))
     assert got.count() == got.select("vehicle_id", "window_start").distinct().count()
-    assert same(got, want)
+    assert same(got, B.bus_speed_excesses(spark, sf001))
 
 
-def test_leased_cache_stream_equals_batch_after_restart(spark, sf001, tmp_path):
-    src = f"{sf001}/queue_messages.parquet"
-    feed, ck = str(tmp_path / "in"), str(tmp_path / "ck")
-    split_table(src, feed, 5, first=2)
-    jobs.LeasedCacheStream(spark, str(tmp_path / "out")).run(feed, ck, max_files_per_trigger=1)
-    split_table(src, feed, 5)
-    job = jobs.LeasedCacheStream(spark, str(tmp_path / "out"))
-    job.run(feed, ck, max_files_per_trigger=1)
-    job.close()
-    got = job.result()
+def test_leased_cache_stream_equals_batch_after_restarts(spark, sf001, tmp_path):
+    got = run_in_steps(lambda: ordered.LeasedCacheStream(spark, str(tmp_path / "out"), dt.timedelta(hours=2)),
+                       f"{sf001}/queue_messages.parquet", tmp_path, 4, (2,))
     assert got.count() == got.select("msg_id").distinct().count()
     assert same(got, Q.cache_leased_state(spark, sf001))
+
+
+def write_files(spark, feed, schema, *files):
+    """One file of rows for each micro-batch, after those that are there."""
+    for rows in files:
+        n = len(os.listdir(feed)) if os.path.isdir(feed) else 0
+        os.makedirs(feed, exist_ok=True)
+        frame = spark.createDataFrame(rows, schema).toArrow()
+        pq.write_table(frame, os.path.join(feed, f"{n:04d}.parquet"))
+        os.utime(os.path.join(feed, f"{n:04d}.parquet"), (1_700_000_000 + n, 1_700_000_000 + n))
+
+
+def test_short_input_empty_batches_and_input_after_closing(spark, tmp_path):
+    feed, ck, t = str(tmp_path / "in"), str(tmp_path / "ck"), dt.datetime(2026, 3, 2, 12)
+
+    def report(minute, latitude):
+        return (latitude, 10.0, t + dt.timedelta(minutes=minute), 1, *[None] * 7)
+
+    write_files(spark, feed, jobs.BUS_SCHEMA, [report(0, 50.0)], [report(1, 51.0)], [report(0, 99.0)], [report(9, 51.0)])
+    job = ordered.SpeedExcessStream(spark, str(tmp_path / "out"))
+    job.run(feed, ck, max_files_per_trigger=1)
+    assert job.result().count() == 0
+    job.close(feed, ck)
+    assert [(r.window_start, r.excess_count) for r in job.result().collect()] == [(t, 1)]
+    write_files(spark, feed, jobs.BUS_SCHEMA, [report(600, 51.0), report(601, 52.0)])
+    job.run(feed, ck)
+    job.close(feed, ck)
+    assert sorted(r.window_start for r in job.result().collect()) == [t, t + dt.timedelta(hours=10)]
+
+
+def test_deleted_keys_stay_deleted_and_redelivery_changes_nothing(spark, tmp_path):
+    feed, ck, t = str(tmp_path / "in"), str(tmp_path / "ck"), dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+
+    def op(number, minute, name, value=None, again=False):
+        body = json.dumps({"key": "k", "value": value} if value else {"key": "k"})
+        return (number, t + dt.timedelta(minutes=minute), "cache", f"cache.{name}", body, again)
+
+    write_files(spark, feed, jobs.QUEUE_SCHEMA, [op(1, 0, "insert", "a"), op(2, 1, "lookup")], [op(3, 2, "delete")],
+                [op(9, 50, "insert", "b")], [op(1, 0, "insert", "a", True)], [op(4, 51, "lookup"), op(5, 3, "lookup")],
+                [op(4, 51, "lookup", None, True), op(6, 100, "delete"), op(7, 101, "lookup")])
+    job = ordered.LeasedCacheStream(spark, str(tmp_path / "out"), dt.timedelta(minutes=60))
+    job.run(feed, ck, max_files_per_trigger=1)
+    job.close(feed, ck)
+    got = sorted((r.msg_id, r.found, r.value) for r in job.result().collect())
+    assert got == [(2, True, "a"), (4, True, "b"), (5, False, None), (7, False, None)]
