@@ -66,51 +66,64 @@ def endpoint_summary(endpoints: DataFrame, spec_id: str) -> DataFrame:
             .where(F.col(spec_id).isNotNull()))
 
 
+REQUESTS = ("array<struct<folder:string,depth:int,method:string,endpoint:string,"
+            "query_params:map<string,string>,body:string>>")
+
+
+def requests_of(document: str | None, base_urls: list[str]) -> list[dict]:
+    """Requests of one collection in the order of its folders, however deep they nest."""
+    try:
+        collection = json.loads(document or "")
+    except (ValueError, RecursionError):
+        return []
+
+    def at(value, *keys):
+        for key in keys:
+            value = value.get(key) if isinstance(value, dict) else None
+        return value
+
+    def text(value) -> str | None:
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    found, todo = [], [(None, 0, at(collection, "item"))]
+    while todo:
+        folder, depth, items = todo.pop()
+        for item in items if isinstance(items, list) else []:
+            request = at(item, "request")
+            if request is None:
+                if isinstance(at(item, "item"), list):
+                    name = text(at(item, "name"))
+                    name = "Unnamed Folder" if name is None else name
+                    todo.append((f"{folder}/{name}" if folder else name, depth + 1, item["item"]))
+                continue
+            endpoint = text(at(request, "url", "raw"))
+            endpoint = "N/A" if endpoint is None else endpoint
+            for base in ["{{url}}", *base_urls]:
+                endpoint = endpoint.replace(base, "").lstrip("/")
+            query = at(request, "url", "query")
+            query = {text(at(q, "key")): text(at(q, "value")) for q in (query if isinstance(query, list) else [])
+                     if at(q, "key") is not None and at(q, "value") is not None}
+            body = text(at(request, "body", "raw")) if at(request, "body", "mode") == "raw" else None
+            method = text(at(request, "method"))
+            found.append({"folder": folder, "depth": depth, "method": "N/A" if method is None else method,
+                          "endpoint": endpoint, "query_params": query, "body": None if body in ("", "null") else body})
+    return found
+
+
 def flatten_request_collections(collections: DataFrame, coll_id: str, document: str,
-                                base_urls: list[str] | None = None,
-                                max_depth: int = 64) -> DataFrame:
-    """Walk nested folders of request collections into request rows.
-
-    Each level is one distributed explode of the ``item`` arrays; the walk
-    stops when a level has no folders left (or at ``max_depth``).  Rows:
-    folder path, depth, method, endpoint with base URL removed, query
-    parameters as a map, raw body (absent or ``null`` bodies give NULL).
+                                base_urls: list[str] | None = None) -> DataFrame:
+    """Request rows of nested request collections: folder path, depth, method,
+    endpoint without base URL, query parameters as a map, and raw body.
+
+    Folders nest without a bound, which a plan with one step per level can't
+    express, so each document is walked by a small function.  A document that
+    isn't JSON or has no items gives no row; absent methods and endpoints read
+    ``N/A``, and an absent, empty or ``null`` body is NULL.
     """
-    base_urls = base_urls or []
-    frontier = collections.select(
-        F.col(coll_id), F.lit("").alias("folder"), F.lit(0).alias("depth"),
-        F.from_json(F.get_json_object(F.col(document), "$.item"), "array<string>").alias("items"))
-    out = None
-    for _ in range(max_depth):
-        items = frontier.select(coll_id, "folder", "depth",
-                                F.explode("items").alias("item"))
-        req = F.get_json_object("item", "$.request")
-        requests = items.where(req.isNotNull()).select(
-            coll_id, "folder", "depth",
-            F.coalesce(F.get_json_object("item", "$.request.method"), F.lit("N/A")).alias("method"),
-            F.coalesce(F.get_json_object("item", "$.request.url.raw"), F.lit("N/A")).alias("raw"),
-            F.from_json(F.get_json_object("item", "$.request.url.query"),
-                        "array<struct<key:string,value:string>>").alias("query"),
-            F.when(F.get_json_object("item", "$.request.body.mode") == "raw",
-                   F.get_json_object("item", "$.request.body.raw")).alias("body"))
-        out = requests if out is None else out.unionByName(requests)
-        folders = items.where(req.isNull() & F.get_json_object("item", "$.item").isNotNull())
-        frontier = folders.select(
-            coll_id,
-            F.concat_ws("/", F.when(F.col("folder") != "", F.col("folder")),
-                        F.coalesce(F.get_json_object("item", "$.name"), F.lit("Unnamed Folder")))
-            .alias("folder"),
-            (F.col("depth") + 1).alias("depth"),
-            F.from_json(F.get_json_object("item", "$.item"), "array<string>").alias("items"))
-        if frontier.isEmpty():
-            break
-    endpoint = F.col("raw")
-    for base in ["{{url}}", *base_urls]:
-        endpoint = F.regexp_replace(F.replace(endpoint, F.lit(base), F.lit("")), "^/+", "")
-    query = F.map_from_entries(F.filter(F.coalesce(F.col("query"),
-                                                   F.array().cast("array<struct<key:string,value:string>>")),
-                                        lambda p: p["key"].isNotNull() & p["value"].isNotNull()))
-    return out.select(coll_id, F.nullif(F.col("folder"), F.lit("")).alias("folder"), "depth",
-                      "method", endpoint.alias("endpoint"), query.alias("query_params"),
-                      F.when(F.col("body") != "null", F.nullif(F.col("body"), F.lit("")))
-                      .alias("body"))
+    urls = base_urls or []
+
+    @pandas_udf(REQUESTS)
+    def walk(documents: pd.Series) -> pd.Series:
+        return documents.map(lambda d: requests_of(d, urls))
+
+    return collections.select(F.col(coll_id), F.explode(walk(F.col(document))).alias("r")).select(coll_id, "r.*")

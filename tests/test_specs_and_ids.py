@@ -78,3 +78,12 @@ def test_request_collections(spark):
         key=lambda r: r[1])
     assert rows == [(None, 0, "N/A", "ping", None), ("Users", 1, "GET", "users?page=1", None),
                     ("Users/Admin", 2, "POST", "admin", "{\"a\": 1}")]
+
+
+def test_requests_in_folders_nested_hundreds_deep(spark):
+    item = {"request": {"method": "GET", "url": {"raw": "{{url}}/deep"}}}
+    for i in range(300):
+        item = {"name": f"f{i}", "item": [item]}
+    rows = [(1, json.dumps({"item": [item]})), (2, "{"), (3, None), (4, "[]")]
+    got = specs.flatten_request_collections(spark.createDataFrame(rows, "id int, doc string"), "id", "doc").collect()
+    assert [(r.id, r.depth, r.endpoint) for r in got] == [(1, 300, "deep")] and got[0].folder.endswith("/f1/f0")

@@ -124,3 +124,31 @@ def test_deleted_keys_stay_deleted_and_redelivery_changes_nothing(spark, tmp_pat
     job.close(feed, ck)
     got = sorted((r.msg_id, r.found, r.value) for r in job.result().collect())
     assert got == [(2, True, "a"), (4, True, "b"), (5, False, None), (7, False, None)]
+
+
+def test_task_loads_with_empty_batches_restarts_and_input_after_closing(spark, tmp_path):
+    feed = spark.createDataFrame([("a.tsv", 1, "r1", "n", "u", "1", "d", "A"), ("b.tsv", 1, "r1", "n", "u", "1", "d", "A"),
+                                  ("b.tsv", 2, "r2", "n", "u", "1", "d", "A")],
+                                 "file_name string, line_no long, ref string, name string, url string, version string, "
+                                 "description string, status string")
+    table = spark.createDataFrame([(5, "r0", "n", "u", "1", "d", "A")], "id long, ref string, name string, url string, "
+                                  "version string, description string, status string")
+    folder, ck, t = str(tmp_path / "in"), str(tmp_path / "ck"), dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+
+    def task(number, minute, name, key="etl.vocabulary"):
+        body = json.dumps({"uuid": f"u{number}", "file_id": name, "document_type": "vocabulary"})
+        return (number, t + dt.timedelta(minutes=minute), "etl", key, body, False)
+
+    def job():
+        return jobs.VocabularyTaskStream(spark, feed, table, str(tmp_path / "out"), dt.timedelta(hours=1))
+
+    write_files(spark, folder, jobs.QUEUE_SCHEMA, [task(2, 9, "b.tsv")], [task(8, 9, "x", "other")], [task(1, 5, "a.tsv")])
+    job().run(folder, ck, max_files_per_trigger=1)
+    assert job().result().count() == 0
+    job().close()
+    write_files(spark, folder, jobs.QUEUE_SCHEMA, [task(3, 90, "none.tsv"), task(1, 5, "a.tsv")])
+    job().run(folder, ck)
+    job().close()
+    got = sorted((r.uuid, r.status, r.rows_inserted) for r in job().result().collect())
+    assert got == [("u1", "Succeeded", 1), ("u2", "Succeeded", 1), ("u3", "Failed", 0)]
+    assert sorted((r.id, r.ref) for r in job().current_table().collect()) == [(5, "r0"), (6, "r1"), (7, "r2")]
