@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType
 
 from tessera.functions.text import UNICODE_SPACE, utrim
 
-TITLE = r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>"
+# A quoted attribute value can contain ">".
+TITLE = r"""(?is)<title(?:\s(?:"[^"]*"|'[^']*'|[^>"'])*)?>(.*?)</title\s*>"""
 _DROP_BLOCKS = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 _TAG = r"(?s)<[^>]*>"
 

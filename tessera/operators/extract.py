@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import utrim
+
 # Characters allowed in a file name; everything else becomes '_'.
 UNSAFE_NAME_CHARS = r"[^a-zA-Z0-9_-]"
 
@@ -94,9 +96,8 @@ def index_actions(df: DataFrame, action: str, id_col: str, fields: dict[str, str
     return df.select(*cols)
 
 
-# Hosted document links and drive links, canonicalised by file id.
-DOCS_LINK = r"^https://docs\.google\.com/(?:document|spreadsheets|presentation)/d/([a-zA-Z0-9_-]+)(?:/|\z)"
-DRIVE_LINK = r"^https://drive\.google\.com/(?:file/d/|open\?id=)([a-zA-Z0-9_-]+)(?:/|\z)"
+# Hosts whose links name a file by its id.
+FILE_HOSTS = ["docs.google.com", "drive.google.com"]
 DRIVE_CANONICAL = "https://drive.google.com/file/d/%s/view"
 BUCKET_SCHEME = "gs://"
 
@@ -105,12 +106,16 @@ def normalize_source_uris(df: DataFrame, column: str) -> DataFrame:
     """Add ``file_id``, ``normalized`` and ``status``: document and drive links
     become the canonical drive form (``converted``, or ``valid`` when already
     canonical), bucket paths pass through (``valid``), anything else is
-    ``invalid`` with a NULL ``normalized``."""
-    c = F.col(column)
-    docs_id = F.regexp_extract(c, DOCS_LINK, 1)
-    drive_id = F.regexp_extract(c, DRIVE_LINK, 1)
-    file_id = (F.when(F.coalesce(c.rlike(DOCS_LINK), F.lit(False)), docs_id)
-               .when(F.coalesce(c.rlike(DRIVE_LINK), F.lit(False)), drive_id))
+    ``invalid`` with a NULL ``normalized``.
+
+    On a host of files, the id is the part of the path behind ``d``, or else the
+    parameter ``id``.  White space around a link doesn't belong to it.
+    """
+    c = utrim(F.col(column))
+    parts = F.split(F.try_parse_url(c, F.lit("PATH")), "/")
+    behind = F.get(parts, F.array_position(parts, "d").cast("int"))
+    named = F.when(F.array_contains(parts, "d"), behind).otherwise(F.try_parse_url(c, F.lit("QUERY"), F.lit("id")))
+    file_id = F.when(F.try_parse_url(c, F.lit("HOST")).isin(FILE_HOSTS), F.nullif(named, F.lit("")))
     canonical = F.format_string(DRIVE_CANONICAL, file_id)
     is_bucket = F.coalesce(c.startswith(BUCKET_SCHEME), F.lit(False))
     normalized = F.when(file_id.isNotNull(), canonical).when(is_bucket, c)

@@ -130,14 +130,24 @@ def find_invalid_ids(lines: DataFrame, pattern: str = UUID_LINE, line: str = "li
     return lines.where(~F.coalesce(F.col(line).rlike(pattern), F.lit(False)))
 
 
+# The first field of a comma-separated line, in double quotes or not, and the comma behind it.
+FIRST_FIELD = r'(?s)^("(?:[^"]|"")*"|[^,]*)(,|\z)'
+
+
 def check_id_files(lines: DataFrame, pattern: str = UUID_LINE, file_col: str = "file_name",
                    line_no: str = "line_no", line: str = "line") -> DataFrame:
-    """Per file, classify the first row: ``match``, ``no_match`` or ``multiple_columns``
-    (the row splits into more than one comma-separated field)."""
+    """Per file, what its first row holds: ``match`` for a single id, ``no match``
+    for another single value, ``multiple columns`` for anything but one field.
+
+    Quotes around a field don't belong to its value and may enclose commas; an
+    empty line has no field.
+    """
     first = lines.groupBy(file_col).agg(F.min_by(F.col(line), F.col(line_no)).alias("first_row"))
-    fields = F.split(F.coalesce(F.col("first_row"), F.lit("")), ",", -1)
-    return first.select(
-        file_col, "first_row",
-        F.when(F.size(fields) > 1, "multiple_columns")
-        .when(F.coalesce(F.col("first_row").rlike(pattern), F.lit(False)), "match")
-        .otherwise("no_match").alias("result"))
+    row = F.coalesce(F.col("first_row"), F.lit(""))
+    field = F.regexp_extract(row, FIRST_FIELD, 1)
+    single = (F.length(field) == F.length(row)) & (row != "")
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    inner = F.replace(F.regexp_replace(field, '^"|"$', ""), F.lit('""'), F.lit('"'))
+    value = F.when(quoted, inner).otherwise(field)
+    return first.select(file_col, "first_row", F.when(~single, "multiple columns")
+                        .when(value.rlike(pattern), "match").otherwise("no match").alias("result"))

@@ -65,9 +65,9 @@ def build_ivf(spark: SparkSession, tables_dir: str, nlist: int = NLIST):
 
 
 def article_ivf_build(spark: SparkSession, tables_dir: str, nlist: int = NLIST) -> DataFrame:
-    """Cell of every usable article under learned cosine centroids."""
-    _, _, cells = build_ivf(spark, tables_dir, nlist)
-    return cells.select(F.col("id").alias(REF), "cell")
+    """Write the centroids and the articles by cell; return the cell of every usable article."""
+    index = write_ivf_index(spark, tables_dir, new_run_dir(spark, "ivf"), nlist)
+    return spark.read.parquet(index["articles"]).select(REF, F.col("cell").cast("int"))
 
 
 def write_ivf_index(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -133,20 +133,19 @@ def article_identifiers(spark: SparkSession, tables_dir: str, default: str = "n/
                                               cols["pmid"].alias("pmid"))
 
 
-def article_index_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Search-index ``add`` records: id, title, space-joined authors, year."""
+def article_index_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        batch_rows: int = 1000) -> DataFrame:
+    """Search-index ``add`` records: id, title, space-joined authors, year.
+
+    They are written as JSON files of at most ``batch_rows`` records each.
+    """
     from tessera.operators.extract import index_actions
-    return index_actions(articles(spark, tables_dir), "add", REF,
+    records = index_actions(articles(spark, tables_dir), "add", REF,
                          {"title": "article_title", "year": "publication_year"},
                          list_field=("authors", "authors_list"))
-
-
-def write_index_batches(spark: SparkSession, tables_dir: str, out_dir: str,
-                        batch_rows: int = 1000) -> str:
-    """Write the add records as JSON batch files of at most ``batch_rows`` records."""
-    (article_index_batch(spark, tables_dir).write.mode("errorifexists")
-     .option("maxRecordsPerFile", batch_rows).option("ignoreNullFields", "false").json(out_dir))
-    return out_dir
+    path = out_dir or new_run_dir(spark, "index_batches")
+    records.write.mode("errorifexists").option("maxRecordsPerFile", batch_rows).option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(records.schema).json(path)
 
 
 def article_embed(spark: SparkSession, tables_dir: str, dim: int = DIM,

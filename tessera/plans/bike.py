@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, load
+from tessera.session import new_run_dir
 from tessera.sources import sinks
 from tessera.sources.tables import read_table
 
@@ -28,16 +29,10 @@ def bike_total_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
                               count_name="trips").select("trips", "total_hours")
 
 
-def bike_trips_purge_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips left after deleting those that stop before they start (NULL stays)."""
-    df = trips(spark, tables_dir)
-    return load.delete_where(df, F.col("stoptime") < F.col("starttime"))
-
-
-def write_purged_trips(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Write the purged trips as a new snapshot folder."""
-    sinks.write_snapshot(bike_trips_purge_invalid(spark, tables_dir), out_dir)
-    return out_dir
+def bike_trips_purge_invalid(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write a new trips table without the trips that stop before they start (NULL stays)."""
+    kept = load.delete_where(trips(spark, tables_dir), F.col("stoptime") < F.col("starttime"))
+    return sinks.stored(kept, out or new_run_dir(spark, "bike_trips"))
 
 
 POPULAR_ROUTES_SQL = """

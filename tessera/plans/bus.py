@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import extract, filters, joins, telemetry
+from tessera.session import new_run_dir
 from tessera.sources import files, sinks
 from tessera.sources.tables import read_table
 
@@ -34,9 +35,11 @@ def steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return telemetry.vehicle_steps(timed_reports(spark, tables_dir))
 
 
-def bus_report_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid reports with ``report_hour`` and ``report_date`` added."""
-    return load_reports(read_table(spark, tables_dir, "bus_reports"))
+def bus_report_load(spark: SparkSession, tables_dir: str, reports_table: str | None = None) -> DataFrame:
+    """Append valid reports with ``report_hour`` and ``report_date`` to the reports table; return the table."""
+    path = reports_table or new_run_dir(spark, "bus_reports")
+    sinks.append_table(load_reports(read_table(spark, tables_dir, "bus_reports")), path)
+    return spark.read.parquet(path)
 
 
 def run_report_file_load(spark: SparkSession, report_file: str, reports_table: str) -> None:
@@ -52,16 +55,23 @@ def bus_vehicle_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps(spark, tables_dir).select(*telemetry.STEP_COLUMNS)
 
 
-def bus_distance_traveled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return telemetry.vehicle_distance(steps(spark, tables_dir))
+def _written(df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """The table ``name``, written to ``out`` or a fresh folder and read again."""
+    return sinks.stored(df, out or new_run_dir(df.sparkSession, name))
 
 
-def bus_average_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return telemetry.vehicle_average_speed(steps(spark, tables_dir))
+def bus_distance_traveled(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the table of the distance that each vehicle travelled."""
+    return _written(telemetry.vehicle_distance(steps(spark, tables_dir)), "distance_traveled", out)
 
 
-def bus_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day: vehicles reporting, stops visited, distance and average speed."""
+def bus_average_speed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the table of each vehicle's average speed."""
+    return _written(telemetry.vehicle_average_speed(steps(spark, tables_dir)), "average_speed", out)
+
+
+def bus_day_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write, per day, vehicles reporting, stops visited, distance and average speed."""
     reports = timed_reports(spark, tables_dir).withColumn(
         "report_date", F.to_date("time_received"))
     days = reports.groupBy("report_date").agg(
@@ -70,16 +80,17 @@ def bus_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     moved = (steps(spark, tables_dir).withColumn("report_date", F.to_date("time_received"))
              .groupBy("report_date")
              .agg(F.sum("distance_km").alias("_d"), F.sum("elapsed_s").alias("_s")))
-    return (days.join(moved, "report_date", "left")
-            .select("report_date", "vehicles_reporting", "stops_visited",
-                    (F.col("_d") / (F.col("_s") / 3600.0)).alias("avg_speed_kmh"),
-                    F.coalesce(F.col("_d"), F.lit(0.0)).alias("distance_km")))
+    summary = (days.join(moved, "report_date", "left")
+               .select("report_date", "vehicles_reporting", "stops_visited",
+                       (F.col("_d") / (F.col("_s") / 3600.0)).alias("avg_speed_kmh"),
+                       F.coalesce(F.col("_d"), F.lit(0.0)).alias("distance_km")))
+    return _written(summary, "day_summary", out)
 
 
 def bus_speed_excesses(spark: SparkSession, tables_dir: str,
-                       limit_kmh: float = SPEED_LIMIT_KMH) -> DataFrame:
-    """Per vehicle and 5-minute window: steps above ``limit_kmh`` and the top speed."""
-    return telemetry.speed_excess_windows(steps(spark, tables_dir), limit_kmh)
+                       limit_kmh: float = SPEED_LIMIT_KMH, out: str | None = None) -> DataFrame:
+    """Write, per vehicle and 5-minute window, the steps above ``limit_kmh`` and the top speed."""
+    return _written(telemetry.speed_excess_windows(steps(spark, tables_dir), limit_kmh), "speed_excesses", out)
 
 
 def bus_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +126,7 @@ def write_rollups(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[st
     paths = {}
     for name, job in jobs.items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        sinks.write_snapshot(job(spark, tables_dir), paths[name])
+        job(spark, tables_dir, out=paths[name])
     return paths
 
 

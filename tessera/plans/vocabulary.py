@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import blank_to_null
 from tessera.operators import load, quality
+from tessera.session import new_run_dir
 from tessera.sources import sinks
 from tessera.sources.tables import read_table
 
@@ -70,11 +71,14 @@ def load_vocabulary_lines(feed: DataFrame, table: DataFrame) -> dict[str, DataFr
     return {"snapshot": snapshot, "rejects": rejects, "audit": audit}
 
 
-def vocabulary_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next vocabulary table after loading the feed: new refs appended with fresh ids."""
-    feed = read_table(spark, tables_dir, "vocab_feed")
-    table = read_table(spark, tables_dir, "vocabularies")
-    return load_vocabulary_lines(feed, table)["snapshot"]
+def vocabulary_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Next vocabulary table after inserting the refs of the feed that it lacks.
+
+    The table, the rejected lines and the audit are written below ``out_dir``.
+    """
+    paths = run_vocabulary_load(read_table(spark, tables_dir, "vocab_feed"), read_table(spark, tables_dir, "vocabularies"),
+                                out_dir or new_run_dir(spark, "vocabulary_load"))
+    return spark.read.parquet(paths["snapshot"])
 
 
 def vocabulary_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,11 +174,14 @@ def load_concept_lines(feed: DataFrame, table: DataFrame) -> dict[str, DataFrame
     return {"snapshot": snapshot, "errors": errors, "audit": audit}
 
 
-def concept_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next concept table after upserting the feed, with each row's action."""
-    feed = read_table(spark, tables_dir, "concept_feed")
-    table = read_table(spark, tables_dir, "concepts")
-    return load_concept_lines(feed, table)["snapshot"]
+def concept_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Next concept table after upserting the feed, with each row's action.
+
+    The table, the key errors and the audit are written below ``out_dir``.
+    """
+    paths = run_concept_load(read_table(spark, tables_dir, "concept_feed"), read_table(spark, tables_dir, "concepts"),
+                             out_dir or new_run_dir(spark, "concept_load"))
+    return spark.read.parquet(paths["snapshot"])
 
 
 def concept_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

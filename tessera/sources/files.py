@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,23 +35,19 @@ def read_feed(spark: SparkSession, folder: str, columns: list[str], sep: str = "
               encoding: str = "ISO-8859-1", header: bool = True) -> DataFrame:
     """Every file of a folder as ``(file_name, line_no, <columns>...)``, all strings.
 
-    Fields are taken by position; short lines leave trailing fields NULL.
-    ``line_no`` is the 1-based data line within its file (header excluded),
-    which a splittable CSV scan cannot provide, so each file is read whole as
-    bytes (one file per task; feed files are small) and decoded from
-    ``encoding`` before its lines are numbered.
+    Fields are taken by position; a field can be in double quotes, which don't
+    belong to it and may enclose separators and line breaks.  Short lines leave
+    trailing fields NULL, and so is an empty field.  ``line_no`` counts a file's
+    records from 1 without the header.  Quoted line breaks keep files from being
+    split, so a file is read by one task, record by record, and its records are
+    numbered in the order of reading.
     """
-    raw = spark.read.format("binaryFile").load(folder)
-    text = F.decode(F.col("content"), encoding)
-    lines = (raw.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-                        F.posexplode(F.split(text, "\r?\n", -1)).alias("pos", "line"))
-             .where(F.col("line") != ""))
-    first = 1 if header else 0
-    lines = lines.where(F.col("pos") >= first).withColumn(
-        "line_no", (F.col("pos") - first + 1).cast("long"))
-    fields = F.split(F.col("line"), sep, -1)
-    return lines.select("file_name", "line_no", *[
-        F.try_element_at(fields, F.lit(i + 1)).alias(c) for i, c in enumerate(columns)])
+    raw = (spark.read.schema(", ".join(f"`{c}` string" for c in columns))
+           .options(sep=sep, encoding=encoding, header=header, multiLine=True, quote='"', escape='"',
+                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder))
+    read = raw.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_read"), *columns)
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("_read")).cast("long")
+    return read.withColumn("line_no", number).select("file_name", "line_no", *columns)
 
 
 def read_jdbc_query(spark: SparkSession, url: str, query: str,

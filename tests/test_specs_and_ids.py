@@ -15,7 +15,7 @@ def test_invalid_ids_and_first_rows(spark):
     bad = sorted((r[0], r[1]) for r in quality.find_invalid_ids(df).collect())
     assert bad == [("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 1), ("c.csv", 2)]
     first = {r["file_name"]: r["result"] for r in quality.check_id_files(df).collect()}
-    assert first == {"a.csv": "match", "b.csv": "multiple_columns", "c.csv": "no_match"}
+    assert first == {"a.csv": "match", "b.csv": "multiple columns", "c.csv": "no match"}
 
 
 def test_normalize_source_uris(spark):
@@ -87,3 +87,12 @@ def test_requests_in_folders_nested_hundreds_deep(spark):
     rows = [(1, json.dumps({"item": [item]})), (2, "{"), (3, None), (4, "[]")]
     got = specs.flatten_request_collections(spark.createDataFrame(rows, "id int, doc string"), "id", "doc").collect()
     assert [(r.id, r.depth, r.endpoint) for r in got] == [(1, 300, "deep")] and got[0].folder.endswith("/f1/f0")
+
+
+def test_links_with_parameters_padding_and_other_hosts(spark):
+    links = {" https://drive.google.com/open?authuser=0&id=XY_z-1 ": "XY_z-1",
+             "https://docs.google.com/spreadsheets/d/S1/edit#gid=0": "S1",
+             "https://drive.google.com/file/d/F1/view?usp=sharing": "F1", "https://drive.google.com/drive/folders/Q": None,
+             "https://example.org/file/d/F1/view": None, "": None, "not a link": None}
+    got = extract.normalize_source_uris(spark.createDataFrame([(u,) for u in links], "uri string"), "uri").collect()
+    assert {r.uri: r.file_id for r in got} == links

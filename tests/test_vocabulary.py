@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tessera.plans import vocabulary as V
@@ -37,9 +39,9 @@ def test_task_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     table = spark.read.parquet(f"{sf001}/vocabularies.parquet")
     src, inbox, ck = f"{sf001}/queue_messages.parquet", str(tmp_path / "in"), str(tmp_path / "ck")
     split_table(src, inbox, 4, first=2)
-    VocabularyTaskStream(spark, feed, table, str(tmp_path / "out")).run(inbox, ck, 1)
+    VocabularyTaskStream(spark, feed, table, str(tmp_path / "out"), dt.timedelta(hours=6)).run(inbox, ck, 1)
     split_table(src, inbox, 4)
-    job = VocabularyTaskStream(spark, feed, table, str(tmp_path / "out"))
+    job = VocabularyTaskStream(spark, feed, table, str(tmp_path / "out"), dt.timedelta(hours=6))
     job.run(inbox, ck, 1)
     job.close()
     assert same(job.result(), V.task_file_loads_batch(spark, sf001))
@@ -50,9 +52,17 @@ def test_read_feed_round_trip(spark, tmp_path):
     from tessera.sources.files import read_feed
     folder = tmp_path / "feed"
     folder.mkdir()
-    # Made-up vocabulary lines, with a latin-1 accent, a short line and a blank field.
+    # Made-up vocabulary lines: a latin-1 accent, a short line, a blank field, quotes, and a quoted tab and line break.
     (folder / "v1.tsv").write_bytes("ref\tname\n R1 \tCaf\xe9\nR2\n\t \n".encode("latin-1"))
-    (folder / "v2.tsv").write_bytes(b"ref\tname\nR3\tX\n")
+    (folder / "v2.tsv").write_bytes(b'ref\tname\nR3\t"X\t\n""Y"""\nR4\tZ\n')
     got = sorted(tuple(r) for r in read_feed(spark, str(folder), ["ref", "name"]).collect())
     assert got == [("v1.tsv", 1, " R1 ", "Caf\xe9"), ("v1.tsv", 2, "R2", None),
-                   ("v1.tsv", 3, "", " "), ("v2.tsv", 1, "R3", "X")]
+                   ("v1.tsv", 3, None, " "), ("v2.tsv", 1, "R3", 'X\t\n"Y"'), ("v2.tsv", 2, "R4", "Z")]
+
+
+def test_load_jobs_write_all_their_tables(spark, sf001, tmp_path):
+    for job, parts in ((V.vocabulary_load, ("snapshot", "rejects", "audit")), (V.concept_load, ("snapshot", "errors", "audit"))):
+        out = str(tmp_path / job.__name__)
+        rows = job(spark, sf001, out).count()
+        written = {p: spark.read.parquet(f"{out}/{p}").count() for p in parts}
+        assert written["snapshot"] == rows and all(written.values())
