@@ -87,7 +87,7 @@ def search_ivf_index(spark: SparkSession, index: dict[str, str], k: int = K,
     matrix = R.load_centroids(spark.read.parquet(index["centroids"]))
     stored = spark.read.parquet(index["articles"])
     u = R.unit_vectors(stored, REF, "article_vector", DIM)
-    indexed = u.join(stored.select(F.col(REF).alias("id"), "cell"), "id")
+    indexed = R.unit_vectors(stored, REF, "article_vector", DIM, keep=("cell",))
     top = R.ivf_search(u, indexed, matrix, k, nprobe)
     return top.select(F.col("query_id").alias("query_ref"), "rank",
                       F.col("neighbor_id").alias("neighbor_ref"), "score")
@@ -110,7 +110,7 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_neighbors(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """``(query_ref, neighbor_ref, rank)``: other articles by positive TF-IDF cosine."""
     docs = article_texts(spark, tables_dir)
-    counts = R.term_counts(docs, "id", "text")
+    counts = R.term_counts(docs, "id", "text", materialize=True)
     vocab = R.term_idf(docs, counts)
     w = R.tfidf_weights(counts, vocab, id_col="id")
     q = w.withColumnRenamed("id", "query_ref")

@@ -1,8 +1,13 @@
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import retrieval
 from tessera.plans import articles as A
+from tessera.session import new_run_dir
 from tests.helpers import assert_same
 
 CASES = [
@@ -51,13 +56,45 @@ def test_ivf_build_and_search(spark, sf001):
     assert diff == 0
 
 
-def test_hybrid_scores_are_fused_ranks(spark, sf001):
-    df = A.article_hybrid_neighbors(spark, sf001)
-    assert df.where(F.col("fused_score") > 2.0 / 61 + 1e-12).count() == 0
-    assert df.groupBy("query_ref").count().where(F.col("count") > 5).count() == 0
+def test_hybrid_ranks_are_fused_from_both_lists(spark, sf001):
+    scores = defaultdict(float)
+    for ranking in (A.article_neighbors(spark, sf001), A.keyword_neighbors(spark, sf001)):
+        for r in ranking.collect():
+            scores[r.query_ref, r.neighbor_ref] += 1 / (60 + r["rank"])
+    want = set()
+    for query in {q for q, _ in scores}:
+        best = sorted((-round(s, 9), n) for (q, n), s in scores.items() if q == query)[:5]
+        want |= {(query, i + 1, n, -s) for i, (s, n) in enumerate(best)}
+    got = A.article_hybrid_neighbors(spark, sf001).collect()
+    assert {(r.query_ref, r["rank"], r.neighbor_ref, round(r.fused_score, 9)) for r in got} == want
+
+
+def test_embedding_is_a_unit_vector_of_its_words(spark, sf001):
+    texts = {r.id: r.text for r in A.article_texts(spark, sf001).collect()}
+    made = {r.opensearch_ref_id: np.array(r.embedding) for r in A.article_embed(spark, sf001).collect()}
+    assert set(made) == set(texts) and all(v.shape == (1024,) for v in made.values())
+    words = {i: set(re.findall(r"\w{2,}", (t or "").lower())) for i, t in texts.items()}
+    some = sorted(texts)[:60]
+    assert all(abs(np.linalg.norm(made[i]) - 1) < 1e-5 for i in some if words[i])
+    overlap = [len(words[a] & words[b]) / max(1, len(words[a] | words[b])) for a in some for b in some if a < b]
+    cosine = [float(made[a] @ made[b]) for a in some for b in some if a < b]
+    assert np.corrcoef(overlap, cosine)[0, 1] > 0.6
+
+
+def test_embedding_with_a_given_encoder(spark, sf001):
+    def lengths(texts):
+        return np.array([[len(t), t.count(" "), 1.0] for t in texts])
+
+    texts = {r.id: r.text for r in A.article_texts(spark, sf001).collect()}
+    for r in A.article_embed(spark, sf001, dim=3, encoder=lengths).collect():
+        text = texts[r.opensearch_ref_id] or ""
+        assert list(r.embedding) == [len(text), text.count(" "), 1.0]
 
 
-def test_embed_shape(spark, sf001):
-    emb = A.article_embed(spark, sf001)
-    assert emb.count() == spark.read.parquet(f"{sf001}/articles.parquet").count()
-    assert emb.where(F.size("embedding") != 1024).count() == 0
+def test_cells_are_split_and_give_the_same_neighbours(spark, sf001, monkeypatch):
+    index = A.write_ivf_index(spark, sf001, new_run_dir(spark, "test_ivf"), nlist=4)
+    whole = {tuple(r)[:3] for r in A.search_ivf_index(spark, index, nprobe=4).collect()}
+    monkeypatch.setattr(retrieval, "CELL_BLOCK", 7)
+    assert {tuple(r)[:3] for r in A.search_ivf_index(spark, index, nprobe=4).collect()} == whole
+    exact = {tuple(r)[:3] for r in A.article_neighbors(spark, sf001).select("query_ref", "rank", "neighbor_ref").collect()}
+    assert len(whole & exact) > 0.99 * len(exact)

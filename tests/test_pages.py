@@ -38,9 +38,13 @@ def test_title_odd_rows(spark, tmp_path):
     assert got == {1: "A & Bé C", 2: None, 3: None, 4: "", 5: None, 6: "real"}
 
 
-def test_site_digest_sections(spark, sf001):
-    from pyspark.sql import functions as F
-    d = P.site_digest(spark, sf001)
-    assert d.where(~F.col("digest").startswith("## ")).count() == 0
-    total = d.agg(F.sum("pages")).first()[0]
-    assert 0 < total <= spark.read.parquet(f"{sf001}/pages.parquet").count()
+def test_site_digest_is_made_of_all_pages(spark, tmp_path):
+    rows = [("http://b.test/2", "<title>Two</title><p>x &amp;  y</p><script>no</script>"), ("http://b.test/1", "<p>one</p>"),
+            ("https://b.test/3", "<title> </title><!-- no --><b>t</b>hree"), ("http://b.test/4", "<style>p{}</style> "),
+            ("http://b.test/5", None)]
+    spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(rows)], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    got = {r.site: (r.pages, r.digest) for r in P.site_digest(spark, str(tmp_path)).collect()}
+    assert got == {
+        "http://b.test": (2, "## Untitled page\n\nhttp://b.test/1\n\none\n\n## Two\n\nhttp://b.test/2\n\nTwo x & y\n"),
+        "https://b.test": (1, "## Untitled page\n\nhttps://b.test/3\n\nt hree\n")}
