@@ -128,13 +128,15 @@ def delete_keys(target: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
 
 def delete_cascade(parent: DataFrame, children: list[tuple[DataFrame, list[str]]],
                    condition: Column, parent_key: list[str]) -> list[DataFrame]:
-    """Delete parents matching ``condition`` and every child row pointing at them.
+    """Delete parents matching ``condition`` and every child row that loses its parent.
 
     ``children`` pairs each child table with its foreign-key columns, which
-    reference ``parent_key`` positionally.
+    reference ``parent_key`` positionally.  A child stays if a remaining parent
+    has the same key.
     """
-    doomed = parent.where(F.coalesce(condition, F.lit(False))).select(*parent_key)
     out = [delete_where(parent, condition)]
+    doomed = (parent.where(F.coalesce(condition, F.lit(False))).select(*parent_key)
+              .join(out[0].select(*parent_key), parent_key, "left_anti"))
     for child, fk in children:
         keys = doomed.select(*[F.col(p).alias(c) for p, c in zip(parent_key, fk)])
         out.append(child.join(keys, on=fk, how="left_anti"))

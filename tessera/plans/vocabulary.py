@@ -200,6 +200,29 @@ def run_concept_load(feed: DataFrame, table: DataFrame, out_dir: str) -> dict[st
     return paths
 
 
+def vocabulary_retire(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete inactive vocabularies with the concepts that lose theirs; list what was deleted.
+
+    The remaining rows of both tables are written below ``out_dir``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "vocabulary_retire")
+    before = {name: read_table(spark, tables_dir, name) for name in ("vocabularies", "concepts")}
+    kept = load.delete_cascade(before["vocabularies"], [(before["concepts"], ["vocabulary_id"])], F.col("status") == "I", ["ref"])
+    deleted = []
+    for (name, table), rest in zip(before.items(), kept):
+        rest = sinks.stored(rest, f"{out_dir}/{name}")
+        deleted.append(table.join(rest, "id", "left_anti").select(F.lit(name).alias("source_table"), "id"))
+    return load.union_all(deleted)
+
+
+VOCABULARY_RETIRE_SQL = """
+SELECT 'vocabularies' AS source_table, id FROM vocabularies WHERE status = 'I'
+UNION ALL
+SELECT 'concepts', id FROM concepts WHERE vocabulary_id IN (SELECT ref FROM vocabularies WHERE status = 'I')
+  AND vocabulary_id NOT IN (SELECT ref FROM vocabularies WHERE status <> 'I')
+"""
+
+
 def _valid_concept_values(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
     checked = checked_concept_lines(read_table(spark, tables_dir, "concept_feed"))
     return checked.where("valid").select(F.col(column).alias("name"))
