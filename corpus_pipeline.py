@@ -17,28 +17,31 @@ from tessera.llm.jobs import tokenizer_file
 from tessera.llm.language_id import UNKNOWN, identify_languages
 from tessera.llm.packing import pack
 from tessera.llm.repeats import cut_repeats
-from tessera.llm.scratch import Scratch
 from tessera.llm.simhash import simhash_groups
+from tessera.sources.scratch import Scratch
 from tessera.sources.tables import read_table
 
-LEAST_SHARE = 0.4  # texts that switch between two languages stay
+
+def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the ids in ``dropped``, a stored list that is shorter than that of the rest."""
+    ids = Scratch(docs.sparkSession, name).table(dropped.select("doc_id"), "dropped")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents go that have no letters, or no language for 40 % of their words."""
+    """Documents without letters go; texts that switch between languages stay."""
     found = identify_languages(docs, docs.select("text", "lang"))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document stays of those equal without white space."""
-    return exact_duplicates(docs).where("kept").select(docs.columns)
+    return without(docs, exact_duplicates(docs.select("doc_id", "text")).where("NOT kept"), "exact_dedup")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id stays of those linked by SimHash fingerprints."""
-    groups = simhash_groups(docs, words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return without(docs, simhash_groups(docs, words=3, max_bits=2).where("doc_id <> component_id"), "near_dedup")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.ragged import blocks
+from tessera.llm.ragged import blocks, release_memory
 
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
 BUCKETS_LOG2 = 18
 LEXICON = 20_000
 SPAN, LENGTH, SEQUENCES, STEPS, RATE, DECAY = 12, 48, 1_000, 60, 0.3, 1e-5
-BLOCK_BYTES, BLOCK_WORDS, CACHE_WORDS = 6_000_000, 50_000, 600_000
+BLOCK_BYTES, BLOCK_WORDS, CACHE_WORDS = 3_000_000, 50_000, 600_000
 FIRST, LAST = 2, 3  # mark the ends of a word in its n-grams
 
 
@@ -228,6 +228,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "te
         return columns, known
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         ids: dict[str, int] = {}
         known = np.empty((0, len(model.langs)), np.float32)
         for batch in batches:
@@ -236,6 +237,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "te
                     ids, known = {}, known[:0]
                 columns, known = label(part.column(text_col).to_pylist(), ids, known)
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *results])
+        del ids, known
+        release_memory()
 
     rows = docs.drop(*results)
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,20 @@ def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def release_memory() -> None:
+    """Forget all encoded words and give freed memory back to the machine.
+
+    Spark's Python workers live on, so a stage that needs no words calls this
+    lest it pays for the memory of those before it.
+    """
+    for words in WordIds.kept:
+        words.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def blocks(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` whose texts have at most ``size`` bytes together, or one row."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
@@ -31,8 +47,11 @@ def blocks(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordB
 class WordIds:
     """Token ids of the distinct words seen so far, ``limit`` words at most between blocks."""
 
+    kept: WeakSet[WordIds] = WeakSet()
+
     def __init__(self, limit: int):
         self.limit = limit
+        self.kept.add(self)
         self.clear()
 
     def clear(self) -> None:

@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.ragged import release_memory
+
 GRAM, MATCH = 24, 50  # bytes; every match holds MATCH - GRAM + 1 grams
 SIDE = MATCH - GRAM
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 SAMPLE = 20_000
 MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                                       0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 3)]
@@ -205,6 +207,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(*rest, text_col, F.coalesce(among(key, id_bounds), F.lit(0)).cast("int").alias("_block"))
 
     def send(group: pa.Table) -> pa.Table:
+        release_memory()
         number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col)[1]
         first, bucket, _ = block.records(splitters)
         names, cuts = parts(bucket)
@@ -223,6 +226,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool)
 
     def send_open(group: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         columns = {"block": [], "bucket": [], "text": [], "windows": [], "rank": []}
         if group.num_rows:
             number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col)[1]
@@ -242,6 +246,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return pa.table({c: pa.array(v, k) for (c, v), k in zip(columns.items(), kinds)})
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         group, block = block_of(group, id_col, text_col)
         first, bucket, number = block.records(splitters)
         s, data = block.suffixes, block.data

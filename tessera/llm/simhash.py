@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
-from tessera.llm.scratch import Scratch
+from tessera.llm.ragged import release_memory
+from tessera.operators.components import connected_components
+from tessera.sources.scratch import Scratch
 
 SEED = 42
 BLOCK = 1 << 16
@@ -47,6 +48,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
     """``(id, fingerprint)`` of every row, the fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             marks = [fingerprint(t.as_py(), words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.int64())],
@@ -81,7 +83,9 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     signed = [m - (1 << 64) if m >> 63 else m for m, _ in masks]
     steps = F.arrays_zip(F.array(*map(F.lit, signed)).alias("mask"),
                          F.array(*[F.lit(k) for _, k in masks]).alias("bits"))
-    balls = (distinct.where("id IS NOT NULL").select("id", "fingerprint", F.explode(steps).alias("m"))
+    # Each row becomes many, so few small files must not mean few tasks.
+    spread = distinct.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    balls = (spread.where("id IS NOT NULL").select("id", "fingerprint", F.explode(steps).alias("m"))
              .select(F.col("fingerprint").bitwiseXOR(F.col("m.mask")).alias("value"),
                      F.struct("id", "fingerprint").alias("member"),
                      (F.col("m.bits") <= near).alias("near")))
