@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tessera.llm.byte_bpe import PATTERN
-from tessera.llm.ragged import WordIds, blocks
+from tessera.llm.ragged import WordIds, blocks, release_memory
 
-WORDS_KEPT, PARTS_KEPT = 800_000, 500_000
-BLOCK_BYTES = 8_000_000
+WORDS_KEPT, PARTS_KEPT = 700_000, 400_000
+BLOCK_BYTES = 4_000_000
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # Two white-space characters of Unicode side by side, for Arrow's regular expressions.
 SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -155,6 +155,7 @@ def encode_texts(docs: DataFrame, path: str, end_id: int, text_col: str = "text"
     rest = [c for c in docs.columns if c not in (text_col, ids_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory(forget_words=False)
         for batch in batches:
             for part in blocks(batch, text_col, BLOCK_BYTES):
                 ids = binary(*tokenizer(path).encode(part.column(text_col), end_id))

@@ -19,13 +19,13 @@ def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def release_memory() -> None:
-    """Forget all encoded words and give freed memory back to the machine.
+def release_memory(forget_words: bool = True) -> None:
+    """Forget all encoded words, if they aren't needed, and give freed memory back to the machine.
 
-    Spark's Python workers live on, so a stage that needs no words calls this
-    lest it pays for the memory of those before it.
+    Spark's Python workers live on, so a stage begins with this lest it pays for
+    the memory of those before it.
     """
-    for words in WordIds.kept:
+    for words in WordIds.kept if forget_words else ():
         words.clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
