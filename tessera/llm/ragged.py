@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 from weakref import WeakSet
 
@@ -33,6 +33,14 @@ def release_memory(forget_words: bool = True) -> None:
         trim(0)
 
 
+def tidy(work: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    """What ``work`` makes of some tables; its memory then goes back at once, as idle workers keep theirs."""
+    try:
+        return work(*tables)
+    finally:
+        release_memory()
+
+
 def blocks(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` whose texts have at most ``size`` bytes together, or one row."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.ragged import release_memory
+from tessera.llm.ragged import tidy
 
 GRAM, MATCH = 24, 50  # bytes; every match holds MATCH - GRAM + 1 grams
 SIDE = MATCH - GRAM
@@ -207,7 +207,6 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(*rest, text_col, F.coalesce(among(key, id_bounds), F.lit(0)).cast("int").alias("_block"))
 
     def send(group: pa.Table) -> pa.Table:
-        release_memory()
         number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col)[1]
         first, bucket, _ = block.records(splitters)
         names, cuts = parts(bucket)
@@ -226,7 +225,6 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool)
 
     def send_open(group: pa.Table, answers: pa.Table) -> pa.Table:
-        release_memory()
         columns = {"block": [], "bucket": [], "text": [], "windows": [], "rank": []}
         if group.num_rows:
             number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col)[1]
@@ -246,7 +244,6 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return pa.table({c: pa.array(v, k) for (c, v), k in zip(columns.items(), kinds)})
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
-        release_memory()
         group, block = block_of(group, id_col, text_col)
         first, bucket, number = block.records(splitters)
         s, data = block.suffixes, block.data
@@ -276,11 +273,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                         names=[*rest, *results])
 
     by_block = rows.groupBy("_block")
-    hashed = by_block.applyInArrow(send, "block int, bucket int, gram binary, around binary")
-    settled = hashed.groupBy("bucket").applyInArrow(settle, "block int, bucket int, seen binary, open binary")
+    hashed = by_block.applyInArrow(lambda group: tidy(send, group), "block int, bucket int, gram binary, around binary")
+    settled = hashed.groupBy("bucket").applyInArrow(lambda group: tidy(settle, group), "block int, bucket int, seen binary, open binary")
     edges = by_block.cogroup(settled.groupBy("block")).applyInArrow(
-        send_open, "block int, bucket int, text binary, windows binary, rank binary")
-    compared = edges.groupBy("bucket").applyInArrow(compare, "block int, bucket int, bits binary")
+        lambda group, found: tidy(send_open, group, found), "block int, bucket int, text binary, windows binary, rank binary")
+    compared = edges.groupBy("bucket").applyInArrow(lambda group: tidy(compare, group), "block int, bucket int, bits binary")
     answers = settled.join(compared, ["block", "bucket"], "left")
     schema = docs.select(*rest, F.lit(b"").alias("kept"), *[F.lit(0).cast("long").alias(c) for c in results[1:]]).schema
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda group, found: tidy(cut, group, found), schema)
