@@ -53,8 +53,12 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", share
     one wildcard.  Pages that a rule decides are the labelled examples.  Branches
     of one node whose allowed shares don't differ significantly (``apart``
     standard errors) are pooled, and a template is blocked if less than
-    ``purity`` of its labelled pages are allowed, smoothed with the share of its
-    host and that with the share of all hosts.
+    ``purity`` of its labelled pages are allowed.  That share is smoothed with
+    those of ever wider groups, so a template without labels goes by the closest
+    group that has some: templates of any host with the same text, those of its
+    host that are alike in form, its host, all that are alike in form, all pages.
+    The form of a template is the shape that most of its paths have, each run of
+    letters or digits taken as one sign.
 
     Adds ``host``, ``path``, ``rule`` (NULL if none fits), ``template``,
     ``purity`` and ``verdict``; input columns of these names are replaced.  A NULL
@@ -82,12 +86,23 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", share
     deeper = F.when(F.size("_parts") > depth, "/**").otherwise("")
     rows = rows.withColumn("template", F.concat("template", deeper)).drop("_parts")
 
-    found = tables.table(rows.groupBy(*key).agg(
-        F.count("verdict").alias("n"), F.count_if(F.col("verdict") == "allow").alias("good")), "templates")
+    shape = F.xxhash64(F.regexp_replace(F.regexp_replace("path", r"\p{L}+", "a"), r"\p{N}+", "9"))
+    shapes = rows.groupBy(*key, shape.alias("form")).agg(
+        F.count("*").alias("pages"), F.count("verdict").alias("n"), F.count_if(F.col("verdict") == "allow").alias("good"))
+    # A template of wildcards alone says no more than its form, so its text joins it to no other host.
+    words = F.when(F.col("template").rlike("/[^/*]"), F.col("template")).otherwise(F.concat("host", "template"))
+    found = tables.table(shapes.groupBy(*key).agg(
+        F.max(F.struct("pages", "form"))["form"].alias("form"), F.sum("n").alias("n"), F.sum("good").alias("good"))
+        .withColumn("words", words), "templates")
     n, good, rate = F.col("n"), F.col("good"), F.col("good") / F.col("n")
     all_n, all_good = found.agg(F.sum("n"), F.sum("good")).first()
     overall = all_good / all_n if all_n else 1.0
-    hosts = found.groupBy("host").agg(((F.sum("good") + smoothing * overall) / (F.sum("n") + smoothing)).alias("usual"))
+    usual = found.select(*key, "form", "words", F.lit(float(overall)).alias("usual"))
+    for alike in (["form"], ["host"], ["host", "form"], ["words"], ["words", "form"]):
+        group = found.groupBy(*alike).agg(F.sum("n").alias("_n"), F.sum("good").alias("_good"))
+        usual = (usual.join(group, alike)
+                 .withColumn("usual", (F.col("_good") + smoothing * F.col("usual")) / (F.col("_n") + smoothing))
+                 .drop("_n", "_good"))
 
     branches = Window.partitionBy("host", "parent").orderBy("rate", "template")
     before_n, before = F.lag("n").over(branches), F.lag("rate").over(branches)
@@ -101,7 +116,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", share
     merged = labelled.join(merged, group).select(*key, "branch_n", "branch_good")
     smooth = ((F.coalesce("branch_good", F.lit(0)) + smoothing * F.col("usual"))
               / (F.coalesce("branch_n", F.lit(0)) + smoothing))
-    judged = tables.table(found.select(*key).join(hosts, "host").join(merged, key, "left")
+    judged = tables.table(usual.join(merged, key, "left")
                           .select(*key, smooth.alias("purity")), "judged")
     learned = F.when(F.col("purity") < purity, "block").otherwise("allow")
     return rows.join(judged, key, "left").withColumn("verdict", F.coalesce("verdict", learned))

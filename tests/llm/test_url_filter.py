@@ -32,3 +32,13 @@ def test_templates_learn_from_pages_with_rules(spark):
     assert (got[325].host, got[325].path, got[326].host) == ("b.org", "", "é.b.org")
     assert filter_urls(rows.limit(0), rules).count() == 0
     assert {r.verdict for r in filter_urls(rows, []).collect()} == {"allow"}
+
+
+def test_templates_without_labels_go_by_those_alike(spark):
+    rules = [Rule("block", "a.org", "/de/"), Rule("allow", "a.org", "/fr/"), Rule("allow", "b.org", "/en/"),
+             Rule("block", "b.org", "/es/"), Rule("block", "d.org", "/x/"), Rule("allow", "d.org", "/y/")]
+    expected = {"a.org/en/{}": "allow", "a.org/es/{}": "block", "c.org/k/item-{}.html": "block", "c.org/m/{}/": "allow"}
+    labelled = {"a.org/de/{}": 40, "a.org/fr/{}": 10, "b.org/en/{}": 20, "b.org/es/{}": 20, "d.org/x/item-{}.html": 20, "d.org/y/{}/": 20}
+    urls = [(form, f"http://{form.format(i)}") for form, n in (labelled | dict.fromkeys(expected, 20)).items() for i in range(n)]
+    got = filter_urls(spark.createDataFrame(urls, "form string, url string"), rules).where("rule IS NULL")
+    assert {(r.form, r.verdict) for r in got.collect()} == set(expected.items())
