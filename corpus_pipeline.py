@@ -8,7 +8,7 @@ step, so a lost executor costs at most one step's running tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import json_tokenizer
@@ -22,10 +22,28 @@ from tessera.sources.scratch import Scratch
 from tessera.sources.tables import read_table
 
 
-def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, a stored list that is shorter than that of the rest."""
-    ids = Scratch(docs.sparkSession, name).table(dropped.select("doc_id"), "dropped")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def place() -> Column:
+    """Puts rows with the smallest id first and those without one last; rows that share an id have an order, too."""
+    return F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+
+
+def numbered(docs: DataFrame, tables: Scratch) -> DataFrame:
+    """Add ``_row``, a number that no other row has and that every read of ``docs`` gives again.
+
+    It is made of the row's file and its place there.  Rows that come from no file
+    are stored first.
+    """
+    docs = docs if docs.inputFiles() else tables.table(docs, "input")
+    rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    files = sorted(r[0] for r in rows.select("_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame([(f, i) for i, f in enumerate(files)], "_file string, _number long")
+    number = F.shiftleft("_number", 40) + F.col("_at")
+    return rows.join(F.broadcast(files), "_file").select(*docs.columns, number.alias("_row"))
+
+
+def without(docs: DataFrame, dropped: DataFrame, tables: Scratch) -> DataFrame:
+    """Numbered ``docs`` without the rows in ``dropped``, a stored list that is shorter than that of the rest."""
+    return docs.join(tables.table(dropped, "dropped"), "_row", "left_anti").select(docs.columns).drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,22 +54,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document stays of those equal without white space."""
-    return without(docs, exact_duplicates(docs.select("doc_id", "text")).where("NOT kept"), "exact_dedup")
+    tables = Scratch(spark, "exact_dedup")
+    docs = numbered(docs, tables)
+    found = exact_duplicates(docs.select(place().alias("place"), "text"), "place")
+    return without(docs, found.where("NOT kept").select("place._row"), tables)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id stays of those linked by SimHash fingerprints."""
-    return without(docs, simhash_groups(docs, words=3, max_bits=2).where("doc_id <> component_id"), "near_dedup")
+    tables = Scratch(spark, "near_dedup")
+    docs = numbered(docs, tables)
+    groups = tables.table(simhash_groups(docs, "_row", words=3, max_bits=2).select("_row", "component_id"), "groups")
+    first = (groups.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.count("*").alias("size"), F.min(place())["_row"].alias("first")).where("size > 1"))
+    return without(docs, groups.join(first, "component_id").where("_row <> first").select("_row"), tables)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages of 50 bytes or more stay in the first document that has them.
 
+    Documents without an id come in the order of a hash of their text.
+
     Characters that a cut leaves incomplete go with it, and so do documents of
     which nothing is left.
     """
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    rest = cut_repeats(docs).withColumn("text", left).where("n_removed = 0 OR text <> ''")
+    order = F.coalesce("doc_id", F.xxhash64("text"))
+    rest = cut_repeats(docs.withColumn("_order", order), "_order", shared_ids=True).withColumn("text", left).where("n_removed = 0 OR text <> ''")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

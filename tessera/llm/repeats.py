@@ -108,9 +108,10 @@ def parts(bucket: np.ndarray) -> tuple[list[int], list[int]]:
     return bucket[cuts[:-1]].tolist(), cuts
 
 
-def block_of(group: pa.Table, id_col: str, text_col: str) -> tuple[pa.Table, Block]:
+def block_of(group: pa.Table, id_col: str, text_col: str, shared_ids: bool) -> tuple[pa.Table, Block]:
     group = group.sort_by([(id_col, "ascending"), (text_col, "ascending")])
-    return group, Block(group.column(id_col).to_pylist(), [(t or "").encode() for t in group.column(text_col).to_pylist()])
+    ids = list(range(group.num_rows)) if shared_ids else group.column(id_col).to_pylist()
+    return group, Block(ids, [(t or "").encode() for t in group.column(text_col).to_pylist()])
 
 
 def settle(group: pa.Table) -> pa.Table:
@@ -173,12 +174,13 @@ def among(value: Column, bounds: list[float]) -> Column:
     return full * step + F.coalesce(F.size(F.filter(F.get(groups, full), lambda b: b < value)), F.lit(0))
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shared_ids: bool = False) -> DataFrame:
     """Remove every byte that a string of ``MATCH`` bytes covers which also begins in an earlier document.
 
     Texts are UTF-8 bytes, and a document is earlier if its id is smaller; rows
     with the same id, or without one, don't count for each other, and rows
-    without an id are earlier than all others.  Matches never cross documents,
+    without an id are earlier than all others.  With ``shared_ids`` every row is a
+    document of its own, and those with the same id come in the order of their texts.  Matches never cross documents,
     overlaps count, and strings are judged on the input, not on what is left.
     Returns the input columns but the text, and ``kept`` (remaining bytes),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).  NULL counts as the
@@ -207,7 +209,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(*rest, text_col, F.coalesce(among(key, id_bounds), F.lit(0)).cast("int").alias("_block"))
 
     def send(group: pa.Table) -> pa.Table:
-        number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col)[1]
+        number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col, shared_ids)[1]
         first, bucket, _ = block.records(splitters)
         names, cuts = parts(bucket)
         gram = (block.suffixes["gram"][first] >> np.uint64(32)).astype(np.uint32)
@@ -227,7 +229,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def send_open(group: pa.Table, answers: pa.Table) -> pa.Table:
         columns = {"block": [], "bucket": [], "text": [], "windows": [], "rank": []}
         if group.num_rows:
-            number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col)[1]
+            number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col, shared_ids)[1]
             first, bucket, _ = block.records(splitters)
             left = flags(answers, "open", bucket)
             s, first, bucket = block.suffixes, first[left], bucket[left]
@@ -244,7 +246,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return pa.table({c: pa.array(v, k) for (c, v), k in zip(columns.items(), kinds)})
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
-        group, block = block_of(group, id_col, text_col)
+        group, block = block_of(group, id_col, text_col, shared_ids)
         first, bucket, number = block.records(splitters)
         s, data = block.suffixes, block.data
         change = np.zeros(len(data) + 1, np.int32)

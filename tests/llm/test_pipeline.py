@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 from tessera.sources.tables import read_table
 
@@ -26,3 +28,21 @@ def test_stages_keep_the_columns_and_clean_documents(spark, sf001):
 def test_run_and_odd_rows(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.count() and packed.columns[0] == "doc_id"
+
+
+def test_rows_count_by_themselves_whatever_their_ids(spark):
+    # Made-up documents for the test: repeated rows, missing ids and ids that several texts share.
+    rng = random.Random(5)
+    a, b, c, d, e, f, g, h, i, j, k = (" ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(40)) for _ in range(11))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, e), (None, e.title()), (4, f), (4, f.title()),
+            (5, g + " 5 " + h), (5, g + " 6 " + i), (None, j + " 7 " + k), (None, j + " 8 " + k[::-1])]
+    docs = spark.createDataFrame([(n, t, "en", "x", len(t)) for n, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = spark.createDataFrame(stage(spark, docs, "").toArrow())
+        found[name] = [(r.doc_id, r.text) for r in docs.collect()]
+    assert sorted(found["exact_dedup"], key=str) == sorted(set(rows) - {(3, c)}, key=str)
+    near = [(n, t.lower()) for n, t in found["near_dedup"]]
+    assert sorted(near, key=str) == sorted({(n, t.lower()) for n, t in rows} - {(3, c)}, key=str)
+    texts = [t for _, t in found["repeated_passages"]]
+    assert len(texts) == len(near) and all(sum(part in t for t in texts) == 1 for part in (a, b, c, d, g, h[1:], i[1:], j))
