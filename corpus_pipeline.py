@@ -47,9 +47,12 @@ def without(docs: DataFrame, dropped: DataFrame, tables: Scratch) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without letters go; texts that switch between languages stay."""
+    """Documents without letters go; texts that switch between languages stay.
+
+    So do all texts with letters where no labelled ones are there to learn from.
+    """
     found = identify_languages(docs, docs.select("text", "lang"))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

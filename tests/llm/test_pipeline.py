@@ -46,3 +46,9 @@ def test_rows_count_by_themselves_whatever_their_ids(spark):
     assert sorted(near, key=str) == sorted({(n, t.lower()) for n, t in rows} - {(3, c)}, key=str)
     texts = [t for _, t in found["repeated_passages"]]
     assert len(texts) == len(near) and all(sum(part in t for t in texts) == 1 for part in (a, b, c, d, g, h[1:], i[1:], j))
+
+
+def test_texts_stay_without_any_known_language(spark):
+    rows = [(1, "some words"), (2, "12 34"), (3, None), (4, "\u00e9"), (5, "")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
