@@ -78,12 +78,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents without an id come in the order of a hash of their text.
 
-    Characters that a cut leaves incomplete go with it, and so do documents of
-    which nothing is left.
+    Characters that a cut would leave incomplete go with it, and so do documents
+    of which nothing is left.
     """
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     order = F.coalesce("doc_id", F.xxhash64("text"))
-    rest = cut_repeats(docs.withColumn("_order", order), "_order", shared_ids=True).withColumn("text", left).where("n_removed = 0 OR text <> ''")
+    rest = cut_repeats(docs.withColumn("_order", order), "_order", shared_ids=True, whole_chars=True)
+    rest = rest.withColumn("text", F.col("kept").cast("string")).where("n_removed = 0 OR text <> ''")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

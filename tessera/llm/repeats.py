@@ -174,13 +174,15 @@ def among(value: Column, bounds: list[float]) -> Column:
     return full * step + F.coalesce(F.size(F.filter(F.get(groups, full), lambda b: b < value)), F.lit(0))
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shared_ids: bool = False) -> DataFrame:
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shared_ids: bool = False,
+                whole_chars: bool = False) -> DataFrame:
     """Remove every byte that a string of ``MATCH`` bytes covers which also begins in an earlier document.
 
     Texts are UTF-8 bytes, and a document is earlier if its id is smaller; rows
     with the same id, or without one, don't count for each other, and rows
     without an id are earlier than all others.  With ``shared_ids`` every row is a
-    document of its own, and those with the same id come in the order of their texts.  Matches never cross documents,
+    document of its own, and those with the same id come in the order of their texts.  With
+    ``whole_chars`` characters that would lose some of their bytes go whole.  Matches never cross documents,
     overlaps count, and strings are judged on the input, not on what is left.
     Returns the input columns but the text, and ``kept`` (remaining bytes),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).  NULL counts as the
@@ -264,6 +266,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 np.add.at(change, at, 1)
                 np.add.at(change, at + MATCH, -1)
         gone = np.cumsum(change[:-1]) > 0
+        if whole_chars:
+            starts = np.flatnonzero((data & 0xC0) != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, starts), np.diff(starts, append=len(data)))
         ends = np.concatenate(([0], np.cumsum(block.lengths)))
         begins = gone & ~np.concatenate(([False], gone[:-1]))
         begins[ends[:-1]] = gone[ends[:-1]]

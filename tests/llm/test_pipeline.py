@@ -52,3 +52,12 @@ def test_texts_stay_without_any_known_language(spark):
     rows = [(1, "some words"), (2, "12 34"), (3, None), (4, "\u00e9"), (5, "")]
     docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_cuts_take_whole_characters_and_no_others(spark):
+    # Made-up texts for the test; the passage ends within the last character, whose first byte both texts share.
+    passage = "".join(random.Random(9).choices("abcdefghijklmnop", k=60))
+    rows = [(1, f"\ufffd one {passage}\u00e9"), (2, f"\ufffd two\n{passage}\u00e8 \ufffd"), (3, "clean \ufffd")]
+    docs = spark.createDataFrame([(n, t, len(t)) for n, t in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: rows[0][1], 2: "\ufffd two\n \ufffd", 3: rows[2][1]}
