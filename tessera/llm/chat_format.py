@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.scratch import Scratch
+
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_IN_PART = 1_024
 
@@ -22,10 +24,12 @@ def rotate_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str
 
     Turns are ordered by number, then speaker and text; repeated turns stay.  A
     NULL text is empty, a missing speaker is called ``unknown``, and marks of the
-    format that occur in a text are taken apart.  Long dialogues come in parts of
-    ``turns_in_part`` turn numbers, so no row grows without bound.  A row without
-    a dialogue id is a dialogue of its own, with a NULL id.  A part in which only
-    the context speaks gives no row.
+    format that occur in a text are taken apart.  Dialogues of more than
+    ``turns_in_part`` turns come in parts of about that many; turns of one number
+    stay together.  Every part has a row for each participant of the whole
+    dialogue and begins with what the context said in earlier parts.  A row
+    without a dialogue id is a dialogue of its own, with a NULL id.  A dialogue in
+    which only the context speaks gives no row.
     """
     def harmless(text: Column) -> Column:
         return F.replace(text, F.lit("<|"), F.lit("< |"))
@@ -33,14 +37,30 @@ def rotate_perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str
     name = F.regexp_replace(F.coalesce(F.col(speaker_col), F.lit("unknown")), r"[\s<|>]+", "_")
     said = F.struct(F.col(turn_col).alias("turn"), name.alias("speaker"),
                     harmless(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
-    part = F.floor(F.coalesce(F.col(turn_col), F.lit(0)) / turns_in_part)
-    rows = turns.select(F.col(id_col).alias("id"), part.alias("part"), said.alias("said"))
-    dialogues = (rows.where("id IS NOT NULL").groupBy("id", "part")
-                 .agg(F.array_sort(F.collect_list("said")).alias("turns"))
-                 .union(rows.where("id IS NULL").select("id", "part", F.array("said"))))
+    rows = turns.select(F.col(id_col).alias("id"), said.alias("said"))
+    known, sets_scene = rows.where("id IS NOT NULL"), F.col("said.speaker").isin(*context)
+
+    # Only long dialogues need more than their own group; the tables about them are small and get broadcast.
+    tables = Scratch(turns.sparkSession, "chat_format")
+    people = F.collect_set(F.when(~sets_scene, F.col("said.speaker"))).alias("people")
+    long = tables.table(known.groupBy("id").agg(F.count("*").alias("n"), people)
+                        .where(F.col("n") > turns_in_part).select("id", "people"), "long")
+    before = F.sum("n").over(Window.partitionBy("long_id").orderBy("turn")) - F.col("n")
+    parts = tables.table(known.join(long, "id", "left_semi").groupBy(F.col("id").alias("long_id"), F.col("said.turn").alias("turn"))
+                         .agg(F.count("*").alias("n"))
+                         .select("long_id", "turn", F.floor(before / turns_in_part).alias("part")), "parts")
+    same_turn = (F.col("id") == F.col("long_id")) & F.col("said.turn").eqNullSafe(F.col("turn"))
+    placed = known.join(parts, same_turn, "left").select("id", F.coalesce("part", F.lit(0)).alias("part"), "said")
+    later = parts.select("long_id", F.col("part").alias("later")).distinct()
+    scene = (known.where(sets_scene).join(parts, same_turn).drop("long_id")
+             .join(later, (F.col("id") == F.col("long_id")) & (F.col("later") > F.col("part"))).select("id", "later", "said"))
+    dialogues = (placed.union(scene).groupBy("id", "part").agg(F.array_sort(F.collect_list("said")).alias("turns"))
+                 .join(long, "id", "left")
+                 .unionByName(rows.where("id IS NULL").select("id", F.lit(0).cast("long").alias("part"), F.array("said").alias("turns")),
+                              allowMissingColumns=True))
 
-    speakers = F.array_except(F.array_distinct(F.transform("turns", lambda t: t["speaker"])),
-                              F.array(*map(F.lit, context)).cast("array<string>"))
+    speakers = F.coalesce("people", F.array_except(F.array_distinct(F.transform("turns", lambda t: t["speaker"])),
+                                                   F.array(*map(F.lit, context)).cast("array<string>")))
     views = dialogues.select("id", "part", "turns", F.explode(speakers).alias("participant"))
 
     def render(turn: Column) -> Column:
