@@ -14,6 +14,7 @@ from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.grammar import read_token_files, write_token_files
 from tessera.llm.language_id import held_out, identify_languages
 from tessera.llm.packing import pack
+from tessera.llm.phrases import collocations
 from tessera.llm.repeats import cut_repeats
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.url_filter import Rule, filter_urls
@@ -97,6 +98,11 @@ def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
 
 
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
 EXACT_DUPLICATES_SQL = """
 WITH n AS (SELECT doc_id, length(coalesce(text, '')) AS chars,
                   sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]', '', 'g')) AS text_sha256
