@@ -12,6 +12,7 @@ from tessera.llm.byte_bpe import decode_ids, encode_texts
 from tessera.llm.chat_format import rotate_perspectives
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.grammar import read_token_files, write_token_files
+from tessera.llm.html_extract import extract_text
 from tessera.llm.language_id import held_out, identify_languages
 from tessera.llm.packing import pack
 from tessera.llm.phrases import collocations
@@ -103,6 +104,11 @@ def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
 
 
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
 EXACT_DUPLICATES_SQL = """
 WITH n AS (SELECT doc_id, length(coalesce(text, '')) AS chars,
                   sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]', '', 'g')) AS text_sha256
