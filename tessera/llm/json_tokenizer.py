@@ -46,14 +46,14 @@ class JsonTokenizer:
     steps.  Special tokens written out in a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words_kept: int = WORDS_KEPT):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.words, self.parts = WordIds(WORDS_KEPT), WordIds(PARTS_KEPT)
+        self.words, self.parts = WordIds(words_kept), WordIds(words_kept * PARTS_KEPT // WORDS_KEPT)
         with open(path, encoding="utf-8") as file:
             rules = json.dumps({k: v for k, v in json.load(file).items() if k.endswith("izer")}, ensure_ascii=False)
         pattern = re.search(r'"Split", "pattern": \{"Regex": ("(?:[^"\\]|\\.)*")', rules)
@@ -134,8 +134,8 @@ class JsonTokenizer:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> JsonTokenizer:
-    return JsonTokenizer(path)
+def tokenizer(path: str, words_kept: int = WORDS_KEPT) -> JsonTokenizer:
+    return JsonTokenizer(path, words_kept)
 
 
 def binary(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
@@ -145,12 +145,14 @@ def binary(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
                                        [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
 
 
-def encode_texts(docs: DataFrame, path: str, end_id: int, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, end_id: int, text_col: str = "text", ids_col: str = "ids",
+                 words_kept: int = WORDS_KEPT) -> DataFrame:
     """Replace every text by its token ids and ``end_id``, as little-endian unsigned 32-bit integers.
 
     ``path`` names a tokenizer file that every executor can read.  A NULL or
     empty text has the end id alone.  An input column named ``ids_col`` is
-    replaced, too.
+    replaced, too.  A task remembers the ids of about ``words_kept`` words, which
+    take some 250 bytes each.
     """
     rest = [c for c in docs.columns if c not in (text_col, ids_col)]
 
@@ -158,7 +160,7 @@ def encode_texts(docs: DataFrame, path: str, end_id: int, text_col: str = "text"
         release_memory(forget_words=False)
         for batch in batches:
             for part in blocks(batch, text_col, BLOCK_BYTES):
-                ids = binary(*tokenizer(path).encode(part.column(text_col), end_id))
+                ids = binary(*tokenizer(path, words_kept).encode(part.column(text_col), end_id))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*rest, ids_col])
         release_memory(forget_words=False)
 

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tessera.sources.tables import read_table
 
@@ -61,3 +63,35 @@ def test_cuts_take_whole_characters_and_no_others(spark):
     docs = spark.createDataFrame([(n, t, len(t)) for n, t in rows], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert got == {1: rows[0][1], 2: "\ufffd two\n \ufffd", 3: rows[2][1]}
+
+
+def test_other_columns_stay_as_they_are(spark, sf001):
+    own = {"score": "7", "lang_pred": "mine", "kept": "yes", "n_removed": "3", "ids": "4", "place": "5"}
+    docs = read_table(spark, sf001, "documents").limit(60).withColumns({c: F.lit(v) for c, v in own.items()})
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = spark.createDataFrame(stage(spark, docs, sf001).toArrow())
+        assert found.columns == docs.columns and found.count() > 20, name
+        assert found.select(*own).distinct().collect() == [tuple(own.values())], name
+
+
+def test_languages_are_filled_in_and_can_be_dropped(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang").where("length(text) > 300")
+    some = docs.where("doc_id % 7 = 0")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 7 != 0, F.col("lang")))
+    got = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, hidden, "").collect()}
+    want = {r.doc_id: r.lang for r in some.collect()}
+    assert sum(got[i] == lang for i, lang in want.items()) > 0.9 * len(want)
+    left = corpus_pipeline.keep_known_languages(spark, docs, "", unwanted=("de", "fr"))
+    assert {r.lang for r in left.groupBy("lang").count().where("count > 10").collect()} == {"en", "es"}
+
+
+def test_no_rows_and_a_very_long_text(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    long = " ".join("".join(random.Random(i).choices("abcdefgh", k=7)) for i in range(200_000))
+    for rows, left in (([], 0), ([(1, long, "en", "x", len(long)), (2, None, None, None, None)], 1)):
+        docs = spark.createDataFrame(rows, schema)
+        for _, stage in corpus_pipeline.STAGES[:4]:
+            docs = spark.createDataFrame(stage(spark, docs, "").toArrow(), schema)
+        assert docs.count() == left
+        packed = corpus_pipeline.plan_sequences(spark, docs, "")
+        assert (packed.agg(F.sum("length")).first()[0] or 0) >= 200_000 * left
