@@ -21,6 +21,8 @@ from tessera.llm.simhash import simhash_groups
 from tessera.sources.scratch import Scratch
 from tessera.sources.tables import read_table
 
+WORDS_KEPT = 150_000  # workers still hold some memory of earlier stages when the last one begins
+
 
 def place() -> Column:
     """Puts rows with the smallest id first and those without one last; rows that share an id have an order, too."""
@@ -46,13 +48,24 @@ def without(docs: DataFrame, dropped: DataFrame, tables: Scratch) -> DataFrame:
     return docs.join(tables.table(dropped, "dropped"), "_row", "left_anti").select(docs.columns).drop("_row")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without letters go; texts that switch between languages stay.
+def with_own_names(docs: DataFrame, *read: str) -> DataFrame:
+    """``docs`` with all columns but those ``read`` renamed, so that an operator's results replace none of them."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in read})
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, unwanted: tuple[str, ...] = ()) -> DataFrame:
+    """Documents without letters go, and those mainly in a language that is not wanted; a missing ``lang`` is filled in.
 
-    So do all texts with letters where no labelled ones are there to learn from.
+    Texts that switch between languages count for the one with most of their
+    words.  All texts with letters stay where no labelled ones are there to learn
+    from.
     """
-    found = identify_languages(docs, docs.select("text", "lang"))
-    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    found = identify_languages(with_own_names(docs, "text"), docs.select("text", "lang"))
+    known = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    kept = found.where((known.isNotNull() & ~known.isin(*unwanted)) | (known.isNull() & F.col("text").rlike(r"\p{L}")))
+    own = {c: F.col("text" if c == "text" else f"_own_{c}") for c in docs.columns}
+    own["lang"] = F.coalesce(own["lang"], known)
+    return kept.select([value.alias(c) for c, value in own.items()])
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -82,14 +95,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     of which nothing is left.
     """
     order = F.coalesce("doc_id", F.xxhash64("text"))
-    rest = cut_repeats(docs.withColumn("_order", order), "_order", shared_ids=True, whole_chars=True)
+    rest = cut_repeats(with_own_names(docs.withColumn("_order", order), "text", "_order"), "_order", shared_ids=True, whole_chars=True)
     rest = rest.withColumn("text", F.col("kept").cast("string")).where("n_removed = 0 OR text <> ''")
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    own = {c: F.col("text" if c == "text" else f"_own_{c}") for c in docs.columns}
+    own["n_chars"] = F.length("text").cast("long")
+    return rest.select([own[c].alias(c) for c in docs.columns])
 
 
 def plan_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each document's token ids go in sequences of 2048."""
-    ids = json_tokenizer.encode_texts(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    ids = json_tokenizer.encode_texts(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), end_id=1,
+                                       words_kept=WORDS_KEPT)
     return pack(ids, capacity=2048)
 
 
