@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import word_tokens
 from tessera.operators import retrieval as R
+from tessera.sources.scratch import Scratch
 from tessera.sources.tables import read_table
 
 CHUNK_SIZE, CHUNK_OVERLAP = 512, 100
 CONTEXT_LINES = 2
 SEARCH_K = 5
+CONTEXTS, MAX_CONTEXT_DISTANCE, CONTEXT_DIM = 3, 0.5, 256
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +52,33 @@ def document_chunks(spark: SparkSession, tables_dir: str, size: int = CHUNK_SIZE
     return R.chunk_tokens(documents(spark, tables_dir), "doc_id", "text", size, overlap)
 
 
+def question_contexts(spark: SparkSession, tables_dir: str, k: int = CONTEXTS,
+                      max_distance: float = MAX_CONTEXT_DISTANCE) -> DataFrame:
+    """For every benchmark question, the ``k`` closest document chunks as context for an answer.
+
+    Questions and chunks become word-hash vectors; only chunks nearer than
+    ``max_distance`` (1 minus the cosine) count, equally near ones in order of
+    document and place.  Repeated rows count once, texts of one ``item_id`` are one
+    question, and texts without words match nothing.
+    """
+    tables = Scratch(spark, "question_contexts")
+    docs = read_table(spark, tables_dir, "documents").select(F.struct("doc_id", "source").alias("doc"), "text")
+    chunks = R.chunk_tokens(docs, "doc", "text", CHUNK_SIZE, CHUNK_OVERLAP).select("doc.*", "start_token", "text")
+    # This key sorts like document and place; the text tells apart documents that share an id.
+    unsigned = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(F.lit(-2**63))), 16, "0")
+    key = F.concat(unsigned, F.lpad(F.hex("start_token"), 8, "0"), F.hex(F.xxhash64("text", "source")))
+    chunks = tables.table(chunks.withColumn("id", key).dropDuplicates(["id"]), "chunks")
+    questions = read_table(spark, tables_dir, "benchmark").where("item_id IS NOT NULL").select(F.col("item_id").alias("id"), "text")
+
+    def vectors(texts: DataFrame, name: str) -> DataFrame:
+        found = tables.table(R.hashed_embedding(texts, "id", F.col("text"), CONTEXT_DIM).dropDuplicates(["id"]), name)
+        return R.unit_vectors(found, "id", "embedding", CONTEXT_DIM)
+
+    found = R.nearest_within(vectors(questions, "questions"), vectors(chunks, "vectors"), k, max_distance)
+    return found.join(chunks, found.neighbor_id == chunks.id).select(
+        F.col("query_id").alias("item_id"), "rank", "doc_id", "start_token", "source", "text", (1 - F.col("score")).alias("distance"))
+
+
 def document_line_context(spark: SparkSession, tables_dir: str,
                           n: int = CONTEXT_LINES) -> DataFrame:
     """Lines mentioning a licence plus ``n`` lines either side, numbered from 1.

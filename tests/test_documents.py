@@ -1,5 +1,9 @@
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
+from tessera.operators.retrieval import hashed_embedding, nearest_within, unit_vectors
 from tessera.plans import documents as D
 from tests.helpers import assert_same
 
@@ -33,3 +37,48 @@ def test_weights_have_unit_norm(spark, sf001):
     w = D.tfidf_weights(spark, sf001)
     sq = w.groupBy("doc_id").agg(F.sum(F.col("weight") ** 2).alias("s"))
     assert sq.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_question_contexts_are_the_nearest_chunks(spark, request, folder):
+    from pyspark.sql import functions as F
+    tables = request.getfixturevalue(folder)
+
+    def vectors(df, key, text):
+        rows = df.select(F.struct(*key).alias("id"), F.col(text).alias("text"))
+        return {tuple(r.id): np.array(r.embedding, float) for r in hashed_embedding(rows, "id", F.col("text"), D.CONTEXT_DIM).collect()}
+    questions = vectors(spark.read.parquet(f"{tables}/benchmark.parquet").where("item_id IS NOT NULL"), ["item_id"], "text")
+    chunks = vectors(D.document_chunks(spark, tables).distinct(), ["doc_id", "start_token", "text"], "text")
+    keys, matrix = list(chunks), np.vstack(list(chunks.values()))
+    got = defaultdict(list)
+    for r in sorted(D.question_contexts(spark, tables).collect(), key=lambda r: (r.item_id, r["rank"])):
+        got[r.item_id].append(r)
+    assert got
+    for (item,), q in questions.items():
+        distances = 1 - matrix @ q if q.any() else np.ones(len(keys))
+        best = sorted((round(d, 7), *keys[i]) for i, d in enumerate(distances) if d < 0.5)[:3]
+        assert [r["rank"] for r in got[item]] == list(range(1, len(best) + 1))
+        assert np.allclose([r.distance for r in got[item]], [b[0] for b in best], atol=1e-5)
+        assert all(abs(chunks[r.doc_id, r.start_token, r.text] @ q - 1 + r.distance) < 1e-5 for r in got[item])
+
+
+@pytest.mark.parametrize("max_distance", [0.1, 0.6, 2.5])
+def test_cells_that_are_too_far_are_skipped_without_loss(spark, monkeypatch, max_distance):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(12, 6))[rng.integers(12, size=400)] + 0.1 * rng.normal(size=(400, 6))
+    asked = np.vstack((points[:30] + 0.1, rng.normal(size=(20, 6))))
+
+    def table(values):
+        rows = [(i, v.tolist()) for i, v in enumerate(values)]
+        return unit_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 6)
+    pairs = []
+    from tessera.operators import retrieval
+    score = retrieval.score_cells
+    monkeypatch.setattr(retrieval, "score_cells", lambda probes, q, c, k, **rest: pairs.append(
+        probes.join(c.groupBy("cell").count(), "cell").groupBy().sum("count").first()[0] or 0) or score(probes, q, c, k, **rest))
+    got = {(r.query_id, r["rank"]): r.neighbor_id for r in nearest_within(table(asked), table(points), 4, max_distance).collect()}
+    unit = [m / np.linalg.norm(m, axis=1)[:, None] for m in (asked, points)]
+    scores = unit[0] @ unit[1].T
+    assert got == {(q, r + 1): c for q in range(50) for r, c in enumerate(np.argsort(-scores[q])[:4]) if 1 - scores[q, c] < max_distance}
+    assert sum(pairs) < 0.5 * scores.size
+    assert nearest_within(table(asked), table(points).limit(0), 4, max_distance).count() == 0
