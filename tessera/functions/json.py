@@ -61,3 +61,10 @@ def json_paths(body: Column | str, paths: dict[str, str], default: str | None =
     obj = is_object(v)
     return {name: F.coalesce(F.when(obj, text_at(v, path)), F.lit(default))
             for name, path in paths.items()}
+
+
+def quote_numbers(body: str) -> Column:
+    """JSON text with its numbers made strings, so that parsing keeps them as written (``1.50``, ``1e3``)."""
+    strings_and_numbers = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+    marked = F.regexp_replace(body, strings_and_numbers, "$1\x01$2\x01")  # JSON holds no such character itself
+    return F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), F.lit("\x01"), F.lit('"'))

@@ -1,18 +1,13 @@
-"""Sorts, limits, top-k and dense numbering under a total order."""
+"""Limits, top-k and dense numbering under a total order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
 
-def sort_rows(df: DataFrame, keys: list[Column | str]) -> DataFrame:
-    """Global sort; Spark range-partitions and sorts each range (external sort)."""
-    return df.orderBy(*keys)
-
-
 def top_rows(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """First ``n`` rows under ``order`` with their 1-based rank.
 
@@ -32,18 +27,19 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
-                start: int = 1) -> DataFrame:
+                start: int = 1, keep: list[str] | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` under a total ``order`` without a
     single-partition window.
 
     The sorted rows are checkpointed to the shared folder so that partition
     boundaries are fixed; each partition's size is counted (one row per
     partition), running offsets are computed over that small table, and every
-    row gets ``offset + position within its partition``.
+    row gets ``offset + position within its partition``.  Only the columns in
+    ``keep`` are stored, if given.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    sorted_df = (df.orderBy(*order)
+    sorted_df = (df.orderBy(*order).select(*(keep or df.columns))
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mono", F.monotonically_increasing_id()))
     sorted_df = sorted_df.checkpoint(eager=True)
@@ -59,16 +55,21 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
             .drop("_pid", "_mono", "_offset"))
 
 
-def paginate(df: DataFrame, order: list[Column], page_size: int,
-             page: int | None = None) -> DataFrame:
-    """Add ``row_no`` and ``page = (row_no - 1) div page_size + 1``; pages start at 1.
+def store_pages(df: DataFrame, order: list[Column], path: str, keep: list[str]) -> None:
+    """Write the columns in ``keep`` of every row with its number under ``order``.
+
+    Each file holds a range of numbers, so that later reads of a page skip the others.
+    """
+    number_rows(df, order, keep=keep).write.mode("errorifexists").parquet(path)
+
+
+def read_pages(spark: SparkSession, path: str, page_size: int, page: int | None = None) -> DataFrame:
+    """Stored rows with ``row_no`` and ``page = (row_no - 1) div page_size + 1``; pages start at 1.
 
-    With ``page`` set, only that page is returned, equal to
+    With ``page`` set, only its range of rows is read, equal to
     ``orderBy().offset((page - 1) * size).limit(size)``.
     """
-    numbered = number_rows(df, order)
-    numbered = numbered.withColumn(
-        "page", F.floor((F.col("row_no") - 1) / F.lit(page_size)).cast("long") + 1)
+    rows = spark.read.parquet(path)
     if page is not None:
-        numbered = numbered.where(F.col("page") == page)
-    return numbered
+        rows = rows.where(F.col("row_no").between((page - 1) * page_size + 1, page * page_size))
+    return rows.withColumn("page", F.floor((F.col("row_no") - 1) / F.lit(page_size)).cast("long") + 1)

@@ -77,7 +77,7 @@ def write_ivf_index(spark: SparkSession, tables_dir: str, out_dir: str,
     paths = {"centroids": f"{out_dir}/centroids", "articles": f"{out_dir}/articles"}
     cents.write.mode("errorifexists").parquet(paths["centroids"])
     stored = articles(spark, tables_dir).join(cells.withColumnRenamed("id", REF), REF)
-    stored.write.mode("errorifexists").partitionBy("cell").parquet(paths["articles"])
+    stored.repartition("cell").write.mode("errorifexists").partitionBy("cell").parquet(paths["articles"])
     return paths
 
 

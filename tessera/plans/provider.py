@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import filters, quality
-from tessera.operators.ordering import paginate
+from tessera.operators.ordering import read_pages, store_pages
 from tessera.session import new_run_dir
 from tessera.sources import sinks
 from tessera.sources.tables import read_table
@@ -98,13 +98,24 @@ def report_export_json(spark: SparkSession, tables_dir: str,
     return sinks.read_exported_json(spark, path, df.schema)
 
 
-def report_pages(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE,
-                 page: int | None = None) -> DataFrame:
-    """Number the report under a total order and cut it into pages of ``page_size``."""
-    order = [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS]
-    paged = paginate(_report(spark, tables_dir), order, page_size, page)
-    return paged.select("page", "row_no", "hcp_overview_npi", "hcp_pl_id",
-                        "hcp_identifiers_id_value", "hcp_email_email")
+PAGE_COLUMNS = ["hcp_overview_npi", "hcp_pl_id", "hcp_identifiers_id_value", "hcp_email_email"]
+
+
+def report_pages(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE, page: int | None = None,
+                 pages_dir: str | None = None) -> DataFrame:
+    """Number the report under a total order and cut it into pages of ``page_size``.
+
+    The numbered rows are written to ``pages_dir`` (a fresh folder by default),
+    from which :func:`report_page` reads single pages later.
+    """
+    path = pages_dir or new_run_dir(spark, "report_pages")
+    store_pages(_report(spark, tables_dir), [F.col(c).asc_nulls_first() for c in REPORT_COLUMNS], path, PAGE_COLUMNS)
+    return report_page(spark, path, page, page_size)
+
+
+def report_page(spark: SparkSession, pages_dir: str, page: int | None, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of a report that was numbered before, or all of them."""
+    return read_pages(spark, pages_dir, page_size, page).select("page", "row_no", *PAGE_COLUMNS)
 
 
 def provider_location_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +126,27 @@ def provider_location_duplicates(spark: SparkSession, tables_dir: str) -> DataFr
             .where(F.col("rows") > 1))
 
 
+def provider_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per provider from all its report rows, with sorted lists of what is known about it.
+
+    The name comes from the row updated last; of those updated together, from the
+    first by last and first name.  Sets are built before the shuffle, so repeated
+    rows cost nothing beyond it.
+    """
+    def known(value: str) -> Column:
+        return F.sort_array(F.collect_set(value))
+
+    age = F.coalesce(-F.unix_date("hcp_overview_last_updated_date"), F.lit(2**31 - 1))
+    name = F.min(F.struct(age, F.col("hcp_overview_last").alias("last"), F.col("hcp_overview_first").alias("first")))
+    identifier = F.when(F.col("hcp_identifiers_id_value").isNotNull(), F.struct(
+        F.col("hcp_identifiers_id_type_code").alias("id_type_code"), F.col("hcp_identifiers_id_value").alias("id_value")))
+    return (_report(spark, tables_dir).withColumn("identifier", identifier).groupBy("hcp_overview_npi")
+            .agg(name.alias("name"), known("identifier").alias("identifiers"), known("hcp_languages_language_code").alias("languages"),
+                 known("hcp_email_email").alias("emails"), known("hcp_online_presence_url").alias("urls"), known("hcp_pl_id").alias("locations"))
+            .select("hcp_overview_npi", F.col("name.first").alias("first_name"), F.col("name.last").alias("last_name"),
+                    "identifiers", "languages", "emails", "urls", "locations"))
+
+
 def provider_lookup(spark: SparkSession, tables_dir: str, state: str | None = "NY",
                     gender: str | None = "F", years_in_practice: int | None = 0) -> DataFrame:
     """Report rows equal to every supplied criterion; ``None`` skips a criterion."""
@@ -273,3 +305,25 @@ WHERE hcp_email_status = 'Unverified' AND hcp_email_email IS NOT NULL
   AND DATE '2026-04-01' - hcp_email_status_date >= 45
 GROUP BY hcp_overview_npi, hcp_email_email
 """
+
+
+def _known_sql(column: str, name: str) -> str:
+    return f"coalesce(list_sort(list_distinct(list({column}))), []) AS {name}"
+
+
+PROVIDER_PROFILES_SQL = f"""
+WITH names AS (
+  SELECT hcp_overview_npi, hcp_overview_first AS first_name, hcp_overview_last AS last_name FROM provider_report
+  QUALIFY row_number() OVER (PARTITION BY hcp_overview_npi ORDER BY hcp_overview_last_updated_date DESC NULLS LAST,
+                             hcp_overview_last NULLS FIRST, hcp_overview_first NULLS FIRST) = 1),
+ids AS (
+  SELECT hcp_overview_npi, list({{'id_type_code': t, 'id_value': v}} ORDER BY t NULLS FIRST, v) AS identifiers
+  FROM (SELECT DISTINCT hcp_overview_npi, hcp_identifiers_id_type_code AS t, hcp_identifiers_id_value AS v
+        FROM provider_report WHERE hcp_identifiers_id_value IS NOT NULL) GROUP BY 1),
+lists AS (
+  SELECT hcp_overview_npi, {_known_sql("hcp_languages_language_code", "languages")}, {_known_sql("hcp_email_email", "emails")},
+         {_known_sql("hcp_online_presence_url", "urls")}, {_known_sql("hcp_pl_id", "locations")}
+  FROM provider_report GROUP BY 1)
+SELECT hcp_overview_npi, first_name, last_name, coalesce(identifiers, []) AS identifiers, languages, emails, urls, locations
+FROM names JOIN lists USING (hcp_overview_npi) LEFT JOIN ids USING (hcp_overview_npi)
+"""

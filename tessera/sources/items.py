@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def rows_to_items(df: DataFrame, key: str, name: str = "item") -> DataFrame:
@@ -22,7 +26,22 @@ def parquet_to_items(spark, paths: list[str], key: str) -> DataFrame:
 
 
 def write_items(items: DataFrame, path: str, batch_rows: int = 25) -> None:
-    """Write items as JSON Lines files of at most ``batch_rows`` records each,
-    the batch size a key-value store accepts per request."""
-    (items.write.mode("errorifexists").option("maxRecordsPerFile", batch_rows)
-     .option("ignoreNullFields", "false").json(path))
+    """Write items as JSON Lines, one line for each request of at most ``batch_rows`` items.
+
+    That is the batch size a key-value store accepts.  A task packs its rows in the
+    order it reads them into files of its own, which count only once it has ended;
+    so a task that runs again sends nothing twice.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.array([*range(0, batch.num_rows, batch_rows), batch.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, batch.to_struct_array())], ["items"])
+
+    requests = items.mapInArrow(pack, StructType([StructField("items", ArrayType(items.schema))])).where(F.size("items") > 0)
+    requests.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
+def read_items(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Items of all requests that ``write_items`` wrote."""
+    requests = spark.read.schema(StructType([StructField("items", ArrayType(schema))])).json(path)
+    return requests.select(F.inline("items"))

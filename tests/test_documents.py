@@ -82,3 +82,31 @@ def test_cells_that_are_too_far_are_skipped_without_loss(spark, monkeypatch, max
     assert got == {(q, r + 1): c for q in range(50) for r, c in enumerate(np.argsort(-scores[q])[:4]) if 1 - scores[q, c] < max_distance}
     assert sum(pairs) < 0.5 * scores.size
     assert nearest_within(table(asked), table(points).limit(0), 4, max_distance).count() == 0
+
+
+def test_keyword_search_scores_few_documents(spark, monkeypatch):
+    from tessera.operators import retrieval
+    rng = np.random.default_rng(8)
+    common, rare = [f"c{i}" for i in range(20)], [f"r{i}" for i in range(3000)]
+    docs = [{t: rng.random() * 0.2 + 0.02 for t in rng.choice(common, 12)} | {t: rng.random() for t in rng.choice(rare, 15)} for _ in range(800)]
+    asked = [{t: rng.random() * 0.2 for t in rng.choice(common, 8)} | {t: 0.5 for d in rng.choice(800, 3) for t in list(docs[d])[-5:]} for _ in range(15)]
+    asked += [{"c0": 0.1}, {"r0": 0.1}, {"none": 1.0}]
+
+    def table(rows, name):
+        return spark.createDataFrame([(i, t, float(w)) for i, row in enumerate(rows) for t, w in row.items()], f"{name} long, term string, weight double")
+    sizes = {}
+    store = retrieval.Scratch.table
+
+    def counted(tables, df, name):
+        out = store(tables, df, name)
+        sizes[name] = out.count()
+        return out
+    monkeypatch.setattr(retrieval.Scratch, "table", counted)
+    got = {(r.item, r["rank"]): (r.doc, round(r.score, 9)) for r in retrieval.sparse_topk(table(asked, "item"), table(docs, "doc"), 3, "item", "doc").collect()}
+    want, pairs = {}, 0
+    for q, terms in enumerate(asked):
+        scored = sorted((-round(sum(w * d.get(t, 0) for t, w in terms.items()), 9), i) for i, d in enumerate(docs))
+        pairs += sum(s < 0 for s, _ in scored)
+        want |= {(q, r + 1): (i, -s) for r, (s, i) in enumerate(scored[:3]) if s < 0}
+    assert got == want
+    assert sizes["candidates"] < 0.2 * pairs

@@ -13,6 +13,7 @@ CASES = [
     (P.report_export_json, P.REPORT_EXPORT_SQL),
     (P.report_pages, P.REPORT_PAGES_SQL),
     (P.provider_location_duplicates, P.PROVIDER_LOCATION_DUPLICATES_SQL),
+    (P.provider_profiles, P.PROVIDER_PROFILES_SQL),
     (P.provider_lookup, P.PROVIDER_LOOKUP_SQL),
     (P.provider_name_search, P.PROVIDER_NAME_SEARCH_SQL),
     (P.provider_filter_compare, P.PROVIDER_FILTER_COMPARE_SQL),
@@ -44,3 +45,12 @@ def test_pages_partition_the_table(spark, sf001):
     assert tuple(stats) == (1, n, n)
     sizes = [r[0] for r in pages.groupBy("page").count().orderBy("page").select("count").collect()]
     assert all(s == 7 for s in sizes[:-1]) and 0 < sizes[-1] <= 7
+
+
+def test_one_page_of_a_numbered_report(spark, sf001):
+    from tessera.session import new_run_dir
+    path = new_run_dir(spark, "test_pages")
+    pages = P.report_pages(spark, sf001, page_size=7, pages_dir=path).where("page = 3").collect()
+    third = P.report_page(spark, path, 3, page_size=7)
+    assert sorted(third.collect()) == sorted(pages) and len(pages) == 7
+    assert "PushedFilters: [IsNotNull(row_no), GreaterThanOrEqual(row_no,15), LessThanOrEqual(row_no,21)]" in third._jdf.queryExecution().toString()

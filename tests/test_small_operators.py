@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregates, extract, joins, load, messages
-from tessera.sources.items import parquet_to_items
+from tessera.sources.items import parquet_to_items, read_items, rows_to_items, write_items
 
 
 def test_delete_cascade_removes_dependents(spark):
@@ -87,3 +87,14 @@ def test_upsert_actions(spark):
     got = sorted(tuple(r) for r in load.upsert(target, incoming, ["k"], ["seq"]).collect())
     assert got == [(1, "a", "x", "unchanged"), (2, "b", "new", "update"),
                    (3, "b", "new", "update"), (4, "d", None, "insert"), (5, "c", "c1", "insert")]
+
+
+def test_items_are_written_in_requests_of_25(spark):
+    from tessera.session import new_run_dir
+    rows = spark.range(0, 120, 1, 2).selectExpr("id", "if(id % 3 = 0, null, id * 2) AS twice")
+    items, path = rows_to_items(rows, "id"), new_run_dir(spark, "test_items")
+    write_items(items, path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert sorted(line.count('"id"') for line in lines) == [10, 10, 25, 25, 25, 25]
+    got = {r.id: r.item for r in read_items(spark, path, items.schema).collect()}
+    assert got == {i: {"twice": None if i % 3 == 0 else str(2 * i)} for i in range(120)}

@@ -44,3 +44,12 @@ def test_message_documents(spark, sf001):
         if isinstance(body, dict):
             want[r.msg_id] = tuple(None if body.get(f) is None else str(body[f]) for f in messages.DOCUMENT_FIELDS)
     assert {r[0]: tuple(r)[1:] for r in messages.message_documents(spark, sf001).collect()} == want
+
+
+def test_message_documents_keep_numbers_as_written(spark, tmp_path):
+    # Made-up message for the test.
+    body = '{"user_id": 1.50, "value": 1e3, "key": " k", "Page": 1, "status": null, "uuid": "caf\\u00e9"}'
+    row = spark.createDataFrame([(1, "x", "y", body, False)], "msg_id long, exchange string, routing_key string, body string, redelivered boolean")
+    row.selectExpr("*", "timestamp'2026-01-01 00:00:00' AS published_at").write.parquet(f"{tmp_path}/queue_messages.parquet")
+    got = messages.message_documents(spark, str(tmp_path)).first()
+    assert (got.user_id, got.value, got.key, got.page, got.status, got.uuid) == ("1.50", "1e3", " k", None, None, "caf\u00e9")
