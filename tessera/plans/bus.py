@@ -42,12 +42,12 @@ def bus_report_load(spark: SparkSession, tables_dir: str, reports_table: str | N
     return spark.read.parquet(path)
 
 
-def run_report_file_load(spark: SparkSession, report_file: str, reports_table: str) -> None:
-    """Read a tab-separated report file (header, text ``null`` as NULL), keep the
-    valid rows and append them to the reports table in one write."""
-    raw = files.read_delimited(spark, report_file, sep="\t", null_value="null",
-                               schema=files.BUS_REPORT_SCHEMA)
-    sinks.append_table(load_reports(raw), reports_table)
+def load_report_file(spark: SparkSession, report_file: str, reports_table: str | None = None) -> DataFrame:
+    """Like :func:`bus_report_load`, from a tab-separated report file with a header and the text ``null`` as NULL."""
+    path = reports_table or new_run_dir(spark, "bus_reports")
+    raw = files.read_delimited(spark, report_file, sep="\t", null_value="null", schema=files.BUS_REPORT_SCHEMA)
+    sinks.append_table(load_reports(raw), path)
+    return spark.read.parquet(path)
 
 
 def bus_vehicle_steps(spark: SparkSession, tables_dir: str) -> DataFrame:

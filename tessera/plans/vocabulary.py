@@ -16,6 +16,7 @@ from tessera.functions.text import blank_to_null
 from tessera.operators import load, quality
 from tessera.session import new_run_dir
 from tessera.sources import sinks
+from tessera.sources.files import read_feed
 from tessera.sources.tables import read_table
 
 VOCAB_FIELDS = ["ref", "name", "url", "version", "description", "status"]
@@ -81,6 +82,13 @@ def vocabulary_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(paths["snapshot"])
 
 
+def load_vocabulary_files(spark: SparkSession, feed_dir: str, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Like :func:`vocabulary_load`, from a folder of tab-separated latin-1 files."""
+    paths = run_vocabulary_load(read_feed(spark, feed_dir, VOCAB_FIELDS), read_table(spark, tables_dir, "vocabularies"),
+                                out_dir or new_run_dir(spark, "vocabulary_load"))
+    return spark.read.parquet(paths["snapshot"])
+
+
 def vocabulary_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines set aside, with reason missing_field or too_long."""
     checked = checked_vocab_lines(read_table(spark, tables_dir, "vocab_feed"))
@@ -184,6 +192,13 @@ def concept_load(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(paths["snapshot"])
 
 
+def load_concept_files(spark: SparkSession, feed_dir: str, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Like :func:`concept_load`, from a folder of tab-separated latin-1 files."""
+    feed = read_feed(spark, feed_dir, [*CONCEPT_KEY, *CONCEPT_ATTRS])
+    paths = run_concept_load(feed, read_table(spark, tables_dir, "concepts"), out_dir or new_run_dir(spark, "concept_load"))
+    return spark.read.parquet(paths["snapshot"])
+
+
 def concept_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines read, inserted, updated and in error per concept file and overall."""
     feed = read_table(spark, tables_dir, "concept_feed")
