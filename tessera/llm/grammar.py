@@ -15,7 +15,7 @@ from tessera.llm.json_tokenizer import BLOCK_BYTES, binary, tokenizer
 from tessera.llm.ragged import blocks, positions
 
 SHARD_TOKENS = 4_000_000
-ROUNDS, RULES_A_ROUND, LEAST = 4, 4_096, 16
+RULES_A_ROUND, LEAST = 4_096, 16
 BUCKETS_LOG2 = 20
 
 FILE_SCHEMA = ("part int, shard int, first long, doc_ids array<long>, bounds array<long>, "
@@ -91,18 +91,28 @@ def frequent_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return offered[full][often], at[kept], (np.cumsum(often) - 1)[which[kept]]
 
 
+def remaining_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``frequent_pairs`` for all values that stand ``LEAST`` times, also those that share a bucket."""
+    values, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    often = counts >= LEAST
+    at = np.flatnonzero(often[which])
+    return values[often], at, (np.cumsum(often) - 1)[which[at]]
+
+
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by nonterminals, the most frequent ones of a round together.
+    """Replace frequent pairs by nonterminals until none is left that stands ``LEAST`` times.
 
-    Where two replacements overlap the left one is made.
+    The most frequent pairs of a round are replaced together.  Where two
+    replacements overlap the left one is made.
     """
     base = int(ids.max(initial=0)) + 1
     body, rules, lengths = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
-    for _ in range(ROUNDS):
-        if len(body) < 2 * LEAST:
-            break
+    while len(body) > LEAST:
         symbols = base + len(rules)
-        chosen, at, rule = frequent_pairs(body[:-1].astype(np.int64) * symbols + body[1:])
+        keys = body[:-1].astype(np.int64) * symbols + body[1:]
+        chosen, at, rule = frequent_pairs(keys)
+        if not len(chosen):
+            chosen, at, rule = remaining_pairs(keys)
         if not len(chosen):
             break
         i = np.arange(len(at))

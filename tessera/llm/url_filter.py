@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.sources.scratch import Scratch
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LEVELS_IN_PLAN = 8
 RESULTS = ("host", "path", "rule", "template", "purity", "verdict")
 
 
@@ -44,13 +45,13 @@ def first_match(rules: list[Rule], value: str, host: Column, path: Column) -> Co
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", share: float = 0.01, least: int = 5,
-                depth: int = 6, smoothing: float = 5.0, apart: float = 1.96, purity: float = 0.5) -> DataFrame:
+                smoothing: float = 5.0, apart: float = 1.96, purity: float = 0.5) -> DataFrame:
     """Allow or block every URL, by the longest rule that fits or else by its path template.
 
     Each host has a tree of templates.  A segment of a path keeps its text if at
     least ``least`` pages and a ``share`` of those at its place in the tree have
-    it, and is a wildcard otherwise; what lies deeper than ``depth`` segments is
-    one wildcard.  Pages that a rule decides are the labelled examples.  Branches
+    it, and is a wildcard otherwise; what lies deeper than any host has ``least``
+    pages is one wildcard.  Pages that a rule decides are the labelled examples.  Branches
     of one node whose allowed shares don't differ significantly (``apart``
     standard errors) are pooled, and a template is blocked if less than
     ``purity`` of its labelled pages are allowed.  That share is smoothed with
@@ -71,8 +72,10 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", share
             .withColumn("rule", first_match(rules, "name", F.col("host"), F.col("path")))
             .withColumn("verdict", first_match(rules, "verdict", F.col("host"), F.col("path")))
             .withColumn("_parts", F.split(F.substring("path", 2, 2**31 - 1), "/")).withColumn("template", F.lit("")))
-    longest = rows.agg(F.max(F.size("_parts"))).first()[0] or 0
-    for level in range(min(depth, longest)):
+    lengths = rows.groupBy("host", F.size("_parts").alias("length")).count()
+    reached = F.sum("count").over(Window.partitionBy("host").orderBy(F.desc("length")))
+    depth = lengths.withColumn("reached", reached).where(F.col("reached") >= least).agg(F.max("length")).first()[0] or 0
+    for level in range(depth):
         rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
         counts = rows.where("_part IS NOT NULL").groupBy(*key, "_part").count()
         totals = counts.groupBy(*key).agg(F.sum("count").alias("total"))
@@ -83,6 +86,8 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", share
         rows = (rows.join(fixed, [*key, "_part"], "left")
                 .withColumn("template", F.concat("template", F.when(F.col("_part").isNull(), "").otherwise(step)))
                 .drop("_part", "_fixed"))
+        if level % LEVELS_IN_PLAN == LEVELS_IN_PLAN - 1:
+            rows = tables.table(rows, f"rows_{level}")
     deeper = F.when(F.size("_parts") > depth, "/**").otherwise("")
     rows = rows.withColumn("template", F.concat("template", deeper)).drop("_parts")
 

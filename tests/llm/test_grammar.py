@@ -22,6 +22,15 @@ def test_round_trip_and_random_access():
         assert compress(np.array(few, np.uint32)).decode().tolist() == few
 
 
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 5_000, 700)
+    ids = np.concatenate([np.append(passage, rng.integers(0, 5_000, 40)) for _ in range(60)]).astype(np.uint32)
+    grammar = compress(ids)
+    assert np.array_equal(grammar.decode(), ids) and grammar.lengths.max() == 700
+    assert np.unique(grammar.body[:-1].astype(np.int64) << 32 | grammar.body[1:], return_counts=True)[1].max() < 16
+
+
 def test_documents(spark, sf001):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())

@@ -42,3 +42,10 @@ def test_templates_without_labels_go_by_those_alike(spark):
     urls = [(form, f"http://{form.format(i)}") for form, n in (labelled | dict.fromkeys(expected, 20)).items() for i in range(n)]
     got = filter_urls(spark.createDataFrame(urls, "form string, url string"), rules).where("rule IS NULL")
     assert {(r.form, r.verdict) for r in got.collect()} == set(expected.items())
+
+
+def test_branches_differ_at_any_depth(spark):
+    rules = [Rule("block", "a.org", "/s" * 10 + "/ads/x"), Rule("allow", "a.org", "/s" * 10 + "/news/x")]
+    urls = [(part, f"http://a.org{'/s' * 10}/{part}/{kind}{i}") for part in ("ads", "news") for kind in "xy" for i in range(20)]
+    got = filter_urls(spark.createDataFrame(urls, "part string, url string"), rules).collect()
+    assert {(r.part, r.verdict, r.template) for r in got} == {("ads", "block", "/s" * 10 + "/ads/*"), ("news", "allow", "/s" * 10 + "/news/*")}
