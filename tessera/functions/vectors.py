@@ -14,18 +14,3 @@ def dot(a: Column, b: Column) -> Column:
 
 def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-
-
-def scale(a: Column, divisor: Column) -> Column:
-    """Each element divided by ``divisor``, as ``array<double>``.
-
-    ``divisor`` must be a column computed beforehand (not an expression over
-    ``a``), or it would be re-evaluated for every element.
-    """
-    return F.transform(a, lambda x: x.cast("double") / divisor)
-
-
-def usable_vector(a: Column, dim: int) -> Column:
-    """Non-NULL, exactly ``dim`` values, no NULL element, non-zero norm."""
-    return F.coalesce((F.size(a) == dim) & ~F.exists(a, lambda x: x.isNull())
-                      & (norm(a) > 0), F.lit(False))

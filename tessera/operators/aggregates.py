@@ -39,18 +39,6 @@ def popular_pairs(df: DataFrame, a: str, a_name: str, b: str, b_name: str,
     return top.select(F.col("rank").cast("int"), a, a_name, b, b_name, "trips")
 
 
-def collect_by_key(df: DataFrame, key: str, value: str, order: list[str],
-                   index: int) -> DataFrame:
-    """Per key: values in ``order``, their count, the element at 0-based ``index``
-    and the sorted distinct set."""
-    grouped = df.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(*order, value))).alias("_ops"))
-    values = F.transform(F.col("_ops"), lambda x: x[value])
-    return grouped.select(key, values.alias("values"), F.size(values).cast("long").alias("n"),
-                          F.try_element_at(values, F.lit(index + 1)).alias("at_index"),
-                          F.array_sort(F.array_distinct(values)).alias("distinct_values"))
-
-
 def counter_totals(ops: DataFrame, key: str = "key", op: str = "op", amount: str = "amount",
                    order: list[str] | None = None) -> DataFrame:
     """Final counter per key after ``set``, ``incr`` and ``decr`` operations.

@@ -71,16 +71,6 @@ def time_buckets(df: DataFrame, ts: str, hour: str = "report_hour",
                            date: F.date_format(ts, "yyyy-MM-dd")})
 
 
-def concat_fields(columns: list[str], sep: str = " ") -> Column:
-    """SQL-style concatenation: NULL when any part is NULL."""
-    parts: list[Column] = []
-    for i, c in enumerate(columns):
-        if i:
-            parts.append(F.lit(sep))
-        parts.append(F.col(c))
-    return F.concat(*parts)
-
-
 def index_actions(df: DataFrame, action: str, id_col: str, fields: dict[str, str],
                   list_field: tuple[str, str] | None = None) -> DataFrame:
     """Search-index batch records: ``type`` (``add`` or ``delete``), ``id`` and,

@@ -35,8 +35,8 @@ def recode_values(df: DataFrame, mappings: dict[str, dict[str, str]]) -> DataFra
 
 def composite_key(columns: list[str], constants: list[str] | None = None,
                   sep: str = "|") -> Column:
-    """Pipe-joined text key of ``columns`` plus constant parts (for display;
-    joins use the columns themselves)."""
+    """Pipe-joined text key of ``columns`` plus constant parts, without NULLs
+    (for display; joins use the columns themselves)."""
     parts = [F.col(c) for c in columns] + [F.lit(x) for x in constants or []]
     return F.concat_ws(sep, *parts)
 
@@ -122,10 +122,6 @@ def delete_where(target: DataFrame, condition: Column) -> DataFrame:
     return target.where(~F.coalesce(condition, F.lit(False)))
 
 
-def delete_keys(target: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    return target.join(keys.select(*on).distinct(), on=on, how="left_anti")
-
-
 def delete_cascade(parent: DataFrame, children: list[tuple[DataFrame, list[str]]],
                    condition: Column, parent_key: list[str]) -> list[DataFrame]:
     """Delete parents matching ``condition`` and every child row that loses its parent.
@@ -143,11 +139,6 @@ def delete_cascade(parent: DataFrame, children: list[tuple[DataFrame, list[str]]
     return out
 
 
-def append_rows(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Bulk insert; rows may carry different fields (missing ones become NULL)."""
-    return target.unionByName(incoming, allowMissingColumns=True)
-
-
 def load_audit(outcomes: DataFrame, file_col: str, outcome_col: str,
                outcomes_list: list[str], read_name: str = "rows_read") -> DataFrame:
     """Per file and overall (file NULL): lines read and lines per outcome."""

@@ -6,19 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from tessera.functions.nulls import null_count_expr
 
 
-def count_rows(df: DataFrame, column: str | None = None) -> DataFrame:
-    """One row: ``row_count`` and, when ``column`` is given, its non-NULL ``value_count``."""
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    if column is not None:
-        aggs.append(F.count(F.col(column)).alias("value_count"))
-    return df.agg(*aggs)
-
-
 def null_count_by_row(df: DataFrame, nan_is_null: bool = False,
                       name: str = "null_count") -> DataFrame:
     """Append the number of NULL fields in each row (NaN only with ``nan_is_null``)."""
@@ -53,10 +44,6 @@ def null_count_by_column(df: DataFrame) -> DataFrame:
             .orderBy(F.col("null_count").desc(), F.col("column_name")))
 
 
-def has_nan_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-
-
 def missing_fields(columns: list[str]) -> Column:
     """Array of the names of ``columns`` that are NULL in the row (empty when none)."""
     return F.array_compact(F.array(*[

@@ -149,7 +149,7 @@ def load_concept_lines(feed: DataFrame, table: DataFrame) -> dict[str, DataFrame
     """Upsert valid lines by the six-field key; the last line per key wins.
 
     Returns ``snapshot`` (with ``action`` insert/update/unchanged), ``errors``
-    (file and line of every key error) and ``audit``.
+    (file, line and known key parts of every key error) and ``audit``.
     """
     checked = checked_concept_lines(feed)
     valid = checked.where("valid").drop("valid")
@@ -178,7 +178,7 @@ def load_concept_lines(feed: DataFrame, table: DataFrame) -> dict[str, DataFrame
                            .otherwise("updated")))
     audit = load.load_audit(outcome, "file_name", "outcome", ["inserted", "updated", "errors"])
     errors = (checked.where(~F.col("valid"))
-              .select(*LINE_KEY, F.lit("missing_key_field").alias("reason")))
+              .select(*LINE_KEY, F.lit("missing_key_field").alias("reason"), load.composite_key(CONCEPT_KEY).alias("key")))
     return {"snapshot": snapshot, "errors": errors, "audit": audit}
 
 

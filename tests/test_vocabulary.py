@@ -66,3 +66,10 @@ def test_load_jobs_write_all_their_tables(spark, sf001, tmp_path):
         rows = job(spark, sf001, out).count()
         written = {p: spark.read.parquet(f"{out}/{p}").count() for p in parts}
         assert written["snapshot"] == rows and all(written.values())
+
+
+def test_key_errors_show_the_parts_that_are_known(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/concept_feed.parquet")
+    errors = V.load_concept_lines(feed, spark.read.parquet(f"{sf001}/concepts.parquet"))["errors"].collect()
+    lines = {(r.file_name, r.line_no): [(r[c] or "").strip() for c in V.CONCEPT_KEY] for r in feed.collect()}
+    assert errors and all(r.key == "|".join(x for x in lines[r.file_name, r.line_no] if x) for r in errors)
