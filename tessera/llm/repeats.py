@@ -7,15 +7,16 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.ragged import tidy
+from tessera.sources.scratch import Scratch
 
 GRAM, MATCH = 24, 50  # bytes; every match holds MATCH - GRAM + 1 grams
 SIDE = MATCH - GRAM
 BLOCK_BYTES = 2_000_000
-SAMPLE = 20_000
+MOST_RANGES, SAMPLE = 1_024, 20_000  # bounds that a plan or a task holds, whatever the number of blocks
 MULTIPLIERS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                                       0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 3)]
 
@@ -83,9 +84,12 @@ class Block:
         around = scramble(sum(p * m for p, m in zip(parts, MULTIPLIERS)))
         return {"at": at, "low": low, "high": high, "rank": ranks[row[low]], "gram": hashes[at], "around": around}
 
-    def records(self, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def records(self, splitters: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct surroundings of anchors, ordered by bucket and hash.
 
+        Leading bytes so common that several splitters are equal to them are dealt
+        among as many buckets by the anchor's hash, which equal suffixes share.
+        Each range of leading bytes has ``slots`` buckets.
         Returns the first suffix of each, its bucket, and for every suffix the
         number of its record.
         """
@@ -93,7 +97,9 @@ class Block:
         lead = np.zeros(len(s["at"]), np.uint64)
         for i in range(8):
             lead = (lead << np.uint64(8)) | self.data[s["at"] + i].astype(np.uint64)
-        bucket = np.searchsorted(splitters, lead.astype(np.float64), side="right")
+        lead, slot = lead.astype(np.float64), (s["gram"] >> np.uint64(8)).astype(np.int64)
+        low, high = (np.searchsorted(splitters, lead, side=side) for side in ("left", "right"))
+        bucket = np.where(high - low > 1, low + 1 + slot % np.maximum(high - low, 1), high) * slots + (slot >> 24) % slots
         both = scramble(s["gram"] * MULTIPLIERS[2] + s["around"])
         order = np.lexsort((both, bucket))  # stable, so the smallest document of equals comes first
         new = np.concatenate(([True], both[order[1:]] != both[order[:-1]])) if len(order) else np.zeros(0, bool)
@@ -166,12 +172,35 @@ def compare(group: pa.Table) -> pa.Table:
     return pa.table({"block": group.column("block"), "bucket": group.column("bucket"), "bits": pa.array(found, pa.binary())})
 
 
-def among(value: Column, bounds: list[float]) -> Column:
-    """How many of the sorted ``bounds`` lie below ``value``, searched in two steps."""
-    step = max(1, int(len(bounds) ** 0.5))
-    groups = F.array(*[F.array(*map(F.lit, bounds[i:i + step])) for i in range(0, len(bounds), step)])
-    full = F.size(F.filter(groups, lambda g: F.element_at(g, -1) < value))
-    return full * step + F.coalesce(F.size(F.filter(F.get(groups, full), lambda b: b < value)), F.lit(0))
+def place_among(value: Column, starts: Column) -> Column:
+    """Number of the range that holds ``value``, larger for larger values.
+
+    ``starts`` holds the ranges' first values in order, in arrays of up to 256.
+    Smaller values and NULL belong to the first range.
+    """
+    group = F.greatest(F.size(F.filter(starts, lambda g: F.get(g, F.lit(0)) <= value)) - 1, F.lit(0))
+    within = F.greatest(F.size(F.filter(F.get(starts, group), lambda x: x <= value)) - 1, F.lit(0))
+    return F.coalesce(group * 256 + within, F.lit(0)).cast("int")
+
+
+def with_blocks(docs: DataFrame, key: Column, size: Column, bounds: list, block_bytes: float, store: Scratch) -> DataFrame:
+    """Add ``_block``: consecutive ids whose texts take about ``block_bytes``, numbered in the order of ids.
+
+    ``bounds`` cut the ids into ranges; each range adds up the sizes of its own texts
+    and notes where its blocks start.  Rows with the same id share a block.
+    """
+    ranges = F.array(*[F.array(*map(F.lit, bounds[i:i + 256])) for i in range(0, len(bounds), 256)])
+    sizes = docs.select(key.alias("_key"), size.alias("_size")).where("_key IS NOT NULL").groupBy("_key").agg(F.sum("_size").alias("_size"))
+    before = Window.partitionBy("_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (sizes.withColumn("_range", place_among(F.col("_key"), ranges))
+            .withColumn("_at", F.floor(F.coalesce(F.sum("_size").over(before), F.lit(0)) / block_bytes))
+            .groupBy("_range", "_at").agg(F.min("_key").alias("_start")))
+    order = Window.partitionBy("_range").orderBy("_at")
+    starts = (cuts.withColumn("_group", F.floor((F.row_number().over(order) - 1) / 256))
+              .groupBy("_range", "_group").agg(F.sort_array(F.collect_list("_start")).alias("_starts"))
+              .groupBy("_range").agg(F.sort_array(F.collect_list("_starts")).alias("_starts")))
+    ranged = docs.withColumn("_range", place_among(key, ranges)).join(store.table(starts, "starts"), "_range", "left")
+    return ranged.withColumn("_block", F.shiftleft("_range", 20) + place_among(key, F.col("_starts"))).drop("_range", "_starts")
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shared_ids: bool = False,
@@ -190,6 +219,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The suffixes that can tell matches apart are range-partitioned by their
     leading bytes at sampled splitters, so equal ones always share a bucket.
+    Both blocks and buckets grow in number with the corpus, not in size.
     Blocks of documents in order of their ids send each surrounding once, however
     often a passage repeats in them, and get flags back.  Hashes settle suffixes
     that occur once or with equal surroundings; only the edges of copied passages
@@ -201,18 +231,19 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text, key = F.encode(F.coalesce(F.col(text_col), F.lit("")), "utf-8"), F.col(id_col)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = max(size // BLOCK_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    grid = [i / blocks for i in range(1, blocks)] or [0.5]
+    splits, slots = min(blocks, MOST_RANGES), -(-blocks // MOST_RANGES)
+    grid = [i / splits for i in range(1, splits)] or [0.5]
     place = F.pmod(F.xxhash64(key), F.greatest(F.octet_length(text_col) - 7, F.lit(1))).cast("int") + 1
     lead = F.conv(F.hex(F.substring(text, place, F.lit(8))), 16, 10).cast("double")
     lead = F.when(F.octet_length(text_col) >= 8, lead)
-    id_bounds, splitters = docs.agg(F.percentile_approx(key, grid, SAMPLE), F.percentile_approx(lead, grid, SAMPLE)).first()
-    id_bounds, splitters = sorted(set(id_bounds or [0])), np.array(splitters or [0.0])
-
-    rows = docs.select(*rest, text_col, F.coalesce(among(key, id_bounds), F.lit(0)).cast("int").alias("_block"))
+    bounds, splitters = docs.agg(F.percentile_approx(key, grid[3::4] or grid[:1], SAMPLE), F.percentile_approx(lead, grid, SAMPLE)).first()
+    bounds, splitters = sorted(set(bounds or [0])), np.array(splitters or [0.0])
+    rows = with_blocks(docs.select(*rest, text_col), key, F.coalesce(F.octet_length(text_col), F.lit(0)), bounds,
+                       min(BLOCK_BYTES, size / blocks + 1), Scratch(spark, "repeats"))
 
     def send(group: pa.Table) -> pa.Table:
         number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col, shared_ids)[1]
-        first, bucket, _ = block.records(splitters)
+        first, bucket, _ = block.records(splitters, slots)
         names, cuts = parts(bucket)
         gram = (block.suffixes["gram"][first] >> np.uint64(32)).astype(np.uint32)
         around = block.suffixes["around"][first]
@@ -232,7 +263,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         columns = {"block": [], "bucket": [], "text": [], "windows": [], "rank": []}
         if group.num_rows:
             number, block = group.column("_block")[0].as_py(), block_of(group, id_col, text_col, shared_ids)[1]
-            first, bucket, _ = block.records(splitters)
+            first, bucket, _ = block.records(splitters, slots)
             left = flags(answers, "open", bucket)
             s, first, bucket = block.suffixes, first[left], bucket[left]
             names, cuts = parts(bucket)
@@ -249,7 +280,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
         group, block = block_of(group, id_col, text_col, shared_ids)
-        first, bucket, number = block.records(splitters)
+        first, bucket, number = block.records(splitters, slots)
         s, data = block.suffixes, block.data
         change = np.zeros(len(data) + 1, np.int32)
         if len(first):

@@ -1,5 +1,6 @@
 import random
 
+from tessera.llm import repeats
 from tessera.llm.repeats import cut_repeats
 
 
@@ -51,3 +52,14 @@ def test_long_text_and_no_rows(spark):
     assert got[1][2] == 0 and got[3][0] == b"" and got[3][3] == 1
     assert got[2][2] >= 100_000 and got[2][3] == 1 and got[2][0].startswith(b"new") and got[2][0].endswith(b"end")
     assert cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_small_blocks_and_a_common_beginning(spark, monkeypatch):
+    """Many blocks share few splitters, and most suffixes begin with the same bytes."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 400)
+    monkeypatch.setattr(repeats, "MOST_RANGES", 8)
+    rng = random.Random(4)
+    texts = [(i, "".join(" " * rng.randint(8, 40) + rng.choice("abc") * rng.randint(1, 3) for _ in range(rng.randint(0, 20))))
+             for i in range(150)] + made_up_texts(5)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(found(cut_repeats(docs)), key=repr) == sorted(brute_force(texts), key=repr)
