@@ -26,6 +26,24 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
+def with_previous(df: DataFrame, by: list[str], part: Column, order: list[str], values: list[str] | None = None,
+                  name: str = "previous") -> DataFrame:
+    """Add a struct of ``order`` and ``values`` from the row before, among rows with the same ``by``.
+
+    ``part`` splits long histories: it must never fall along ``order``, such as the
+    day of a first column that holds a time.  Each part is sorted alone and only its
+    last row goes on to the next, so no history is sorted whole in one task.  NULL
+    comes first in ``order`` and ``part``; the columns in ``by`` hold none.
+    """
+    row = F.struct(*order, *(values or []))
+    df = df.withColumn("_part", part)
+    last = df.groupBy(*by, "_part").agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    carried = last.select(*by, "_part", F.lag("_last").over(Window.partitionBy(*by).orderBy("_part")).alias("_carried"))
+    near = df.withColumn("_near", F.lag(row).over(Window.partitionBy(*by, "_part").orderBy(*order)))
+    return (near.join(carried, [*by, "_part"], "left")
+            .select(*[c for c in df.columns if c != "_part"], F.coalesce("_near", "_carried").alias(name)))
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
                 start: int = 1, keep: list[str] | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` under a total ``order`` without a

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import extract, filters, joins, telemetry
+from tessera.operators.ordering import with_previous
 from tessera.session import new_run_dir
 from tessera.sources import files, sinks
 from tessera.sources.tables import read_table
@@ -102,6 +103,23 @@ def bus_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
                  "inferred_trip_id", "next_scheduled_stop_id"])
 
 
+def bus_stop_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When buses passed each stop of a route, and the seconds since the bus before.
+
+    A bus has passed a stop with its last report that names it before one for another
+    stop or route.  Repeated and late reports change nothing.
+    """
+    heading = read_table(spark, tables_dir, "bus_reports").select(
+        F.col("inferred_route_id").alias("route_id"), F.col("next_scheduled_stop_id").alias("stop_id"), "vehicle_id",
+        F.col("time_received").alias("passed_at")).dropna().distinct()
+    reports = with_previous(heading, ["vehicle_id"], F.date_trunc("hour", "passed_at"), ["passed_at", "route_id", "stop_id"])
+    passed = (reports.where("previous.route_id <> route_id OR previous.stop_id <> stop_id")
+              .select("previous.route_id", "previous.stop_id", "previous.passed_at", "vehicle_id"))
+    ordered = with_previous(passed, ["route_id", "stop_id"], F.to_date("passed_at"), ["passed_at", "vehicle_id"])
+    headway = F.expr("timestampdiff(MICROSECOND, previous.passed_at, passed_at)") / 1e6
+    return ordered.select("route_id", "stop_id", "passed_at", "vehicle_id", headway.alias("headway_s"))
+
+
 def bus_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report hour and route: valid reports and distinct vehicles."""
     df = extract.time_buckets(timed_reports(spark, tables_dir), "time_received")
@@ -223,3 +241,16 @@ SELECT vehicle_id, time_received, latitude, longitude,
        (SELECT COUNT(DISTINCT vehicle_id) FROM kept) AS fleet_size
 FROM kept
 """
+
+BUS_STOP_HEADWAYS_SQL = """
+WITH heading AS (
+  SELECT DISTINCT inferred_route_id AS route_id, next_scheduled_stop_id AS stop_id, vehicle_id, time_received AS passed_at
+  FROM bus_reports WHERE inferred_route_id IS NOT NULL AND next_scheduled_stop_id IS NOT NULL AND time_received IS NOT NULL),
+followed AS (
+  SELECT *, LEAD(route_id) OVER w AS next_route, LEAD(stop_id) OVER w AS next_stop FROM heading
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY passed_at, route_id, stop_id))
+SELECT route_id, stop_id, passed_at, vehicle_id,
+       date_diff('microsecond', LAG(passed_at) OVER (PARTITION BY route_id, stop_id ORDER BY passed_at, vehicle_id), passed_at)
+         / 1e6 AS headway_s
+FROM followed WHERE next_route <> route_id OR next_stop <> stop_id
+"""

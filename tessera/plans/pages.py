@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.html import element_text, visible_text
 from tessera.operators.elements import Selector, Step, select_elements
+from tessera.operators.importance import node_scores
 from tessera.operators.pages import crawl_scope, extract_matches
 from tessera.sources.tables import read_table
 
@@ -66,3 +67,10 @@ def linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = table.select(F.col("url").alias("src_url"), F.explode("links").alias("dst_url")).distinct()
     seeds = table.where("is_seed").select(F.col("page_id").alias("seed_id"), F.col("url").alias("seed_url"))
     return crawl_scope(table, links, seeds)
+
+
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of each crawled page by the pages that link to it; the scores add up to 1."""
+    table = read_table(spark, tables_dir, "page_links")
+    links = table.select(F.col("url").alias("src"), F.explode("links").alias("dst"))
+    return node_scores(table.select(F.col("url").alias("node")), links).withColumnRenamed("node", "url")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import blank_to_null
 from tessera.operators import load, quality
+from tessera.operators.ordering import with_previous
 from tessera.session import new_run_dir
 from tessera.sources import sinks
 from tessera.sources.files import read_feed
@@ -206,6 +207,18 @@ def concept_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_concept_lines(feed, table)["audit"]
 
 
+def concept_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attribute value that a line of the feed replaces in the concept table, with the old and the new value."""
+    lines = checked_concept_lines(read_table(spark, tables_dir, "concept_feed")).where("valid").drop("valid")
+    loaded = (read_table(spark, tables_dir, "concepts").join(lines.select(*CONCEPT_KEY), CONCEPT_KEY, "left_semi")
+              .groupBy(*CONCEPT_KEY).agg(F.min_by(F.struct(*CONCEPT_ATTRS), "id").alias("row")).select(*CONCEPT_KEY, "row.*"))
+    versions = with_previous(lines.unionByName(loaded, allowMissingColumns=True), CONCEPT_KEY, F.col("file_name"), LINE_KEY, CONCEPT_ATTRS)
+    values = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(f"previous.{c}").alias("old_value"), F.col(c).alias("new_value"))
+                       for c in CONCEPT_ATTRS])
+    changed = F.filter(values, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return versions.where("file_name IS NOT NULL").select(*LINE_KEY, *CONCEPT_KEY, F.inline(changed))
+
+
 def run_concept_load(feed: DataFrame, table: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the next concept snapshot, the key-error file and the audit under ``out_dir``."""
     result = load_concept_lines(feed, table)
@@ -511,3 +524,15 @@ ins AS (SELECT uuid, COUNT(*) AS n FROM firsts WHERE ref NOT IN (SELECT ref FROM
 SELECT j.uuid, j.file_id, j.status, COALESCE(ins.n, 0) AS rows_inserted
 FROM decided j LEFT JOIN ins USING (uuid)
 """
+
+CONCEPT_CHANGE_LOG_SQL = f"""
+WITH {_CONCEPT_LINES},
+versions AS (
+  SELECT file_name, line_no, {_CONCEPT_COLS} FROM valid_lines
+  UNION ALL
+  SELECT NULL, NULL, {_CONCEPT_COLS} FROM (SELECT DISTINCT ON ({', '.join(CONCEPT_KEY)}) * FROM concepts ORDER BY id))
+SELECT * FROM (
+""" + " UNION ALL ".join(f"""
+  SELECT file_name, line_no, {', '.join(CONCEPT_KEY)}, '{c}' AS attribute, LAG({c}) OVER w AS old_value, {c} AS new_value
+  FROM versions WINDOW w AS (PARTITION BY {', '.join(CONCEPT_KEY)} ORDER BY file_name NULLS FIRST, line_no)
+""" for c in CONCEPT_ATTRS) + ") WHERE file_name IS NOT NULL AND old_value IS DISTINCT FROM new_value"

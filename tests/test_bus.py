@@ -12,6 +12,7 @@ CASES = [
     (B.bus_speed_excesses, B.BUS_SPEED_EXCESSES_SQL),
     (B.bus_latest_positions, B.BUS_LATEST_POSITIONS_SQL),
     (B.bus_hourly_activity, B.BUS_HOURLY_ACTIVITY_SQL),
+    (B.bus_stop_headways, B.BUS_STOP_HEADWAYS_SQL),
     (B.bus_reports_with_context, B.BUS_REPORTS_WITH_CONTEXT_SQL),
 ]
 

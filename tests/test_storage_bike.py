@@ -12,6 +12,7 @@ CASES = [
     (B.popular_routes, B.POPULAR_ROUTES_SQL),
     (B.bike_total_hours, B.BIKE_TOTAL_HOURS_SQL),
     (B.bike_trips_purge_invalid, B.BIKE_TRIPS_PURGE_INVALID_SQL),
+    (B.bike_station_balance, B.BIKE_STATION_BALANCE_SQL),
 ]
 
 

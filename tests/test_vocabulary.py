@@ -13,6 +13,7 @@ CASES = [
     (V.vocabulary_constraints, V.VOCABULARY_CONSTRAINTS_SQL),
     (V.concept_load, V.CONCEPT_LOAD_SQL),
     (V.concept_load_audit, V.CONCEPT_LOAD_AUDIT_SQL),
+    (V.concept_change_log, V.CONCEPT_CHANGE_LOG_SQL),
     (V.domain_ids, V.DOMAIN_IDS_SQL),
     (V.vocabulary_ids_extend, V.VOCABULARY_IDS_EXTEND_SQL),
     (V.concept_vocabulary_lookup, V.CONCEPT_VOCABULARY_LOOKUP_SQL),
