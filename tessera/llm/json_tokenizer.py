@@ -146,20 +146,21 @@ def binary(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 
 def encode_texts(docs: DataFrame, path: str, end_id: int, text_col: str = "text", ids_col: str = "ids",
-                 words_kept: int = WORDS_KEPT) -> DataFrame:
+                 words_kept: int = WORDS_KEPT, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace every text by its token ids and ``end_id``, as little-endian unsigned 32-bit integers.
 
     ``path`` names a tokenizer file that every executor can read.  A NULL or
     empty text has the end id alone.  An input column named ``ids_col`` is
     replaced, too.  A task remembers the ids of about ``words_kept`` words, which
-    take some 250 bytes each.
+    take some 250 bytes each, and encodes ``block_bytes`` of text at a time, which
+    take some 30 times that; smaller blocks need more processor time.
     """
     rest = [c for c in docs.columns if c not in (text_col, ids_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory(forget_words=False)
         for batch in batches:
-            for part in blocks(batch, text_col, BLOCK_BYTES):
+            for part in blocks(batch, text_col, block_bytes):
                 ids = binary(*tokenizer(path, words_kept).encode(part.column(text_col), end_id))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*rest, ids_col])
         release_memory(forget_words=False)
