@@ -21,7 +21,8 @@ from tessera.llm.simhash import simhash_groups
 from tessera.sources.scratch import Scratch
 from tessera.sources.tables import read_table
 
-WORDS_KEPT = 150_000  # workers still hold some memory of earlier stages when the last one begins
+# Executors still hold some memory of earlier stages when the last one begins.
+WORDS_KEPT, BLOCK_BYTES = 150_000, 1_000_000
 
 
 def place() -> Column:
@@ -105,7 +106,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def plan_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each document's token ids go in sequences of 2048."""
     ids = json_tokenizer.encode_texts(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), end_id=1,
-                                       words_kept=WORDS_KEPT)
+                                       words_kept=WORDS_KEPT, block_bytes=BLOCK_BYTES)
     return pack(ids, capacity=2048)
 
 
