@@ -110,3 +110,38 @@ def test_keyword_search_scores_few_documents(spark, monkeypatch):
         want |= {(q, r + 1): (i, -s) for r, (s, i) in enumerate(scored[:3]) if s < 0}
     assert got == want
     assert sizes["candidates"] < 0.2 * pairs
+
+
+def test_texts_that_share_common_terms_leave_only_their_best(spark, monkeypatch):
+    from tessera.operators import retrieval
+    rng = np.random.default_rng(9)
+    weights = rng.random((300, 12)).round(3) + 0.01
+    table = spark.createDataFrame([(i, f"t{j}", float(w)) for i, row in enumerate(weights) for j, w in enumerate(row)], "doc long, term string, weight double")
+    sizes = {}
+    store = retrieval.Scratch.table
+
+    def counted(tables, df, name):
+        out = store(tables, df, name)
+        sizes[name] = out.count()
+        return out
+    monkeypatch.setattr(retrieval.Scratch, "table", counted)
+    found = retrieval.sparse_topk(table.withColumnRenamed("doc", "item"), table, 3, "item", "doc", exclude_self=True)
+    scores = weights @ weights.T
+    np.fill_diagonal(scores, -1)
+    want = {(q, r + 1): d for q in range(300) for r, d in enumerate(np.argsort(-scores[q].round(9), kind="stable")[:3])}
+    assert {(r.item, r["rank"]): r.doc for r in found.collect()} == want
+    assert sizes["candidates"] == 900
+
+
+def test_rare_and_common_terms_add_up(monkeypatch):
+    import pandas as pd
+    from tessera.operators import retrieval
+    monkeypatch.setattr(retrieval, "COMMON_TERMS", 3)
+    monkeypatch.setattr(retrieval, "PRODUCTS", 20)
+    rng = np.random.default_rng(10)
+    sides = [rng.random((n, 30)) * (rng.random((n, 30)) < 0.3) for n in (17, 40)]
+    sides[0][:, 7] = sides[1][:, 8] = 0  # terms of one side only
+    frames = [pd.DataFrame({"terms": [np.flatnonzero(row) * 5 for row in side], "weights": [row[row > 0] for row in side]}) for side in sides]
+    score = retrieval._inner_products(*frames)
+    want = sides[0] @ sides[1].T
+    assert np.allclose(np.vstack((score(0, 5), score(5, 17))), np.where(want > 0, want, -np.inf))
