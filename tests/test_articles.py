@@ -98,3 +98,20 @@ def test_cells_are_split_and_give_the_same_neighbours(spark, sf001, monkeypatch)
     assert {tuple(r)[:3] for r in A.search_ivf_index(spark, index, nprobe=4).collect()} == whole
     exact = {tuple(r)[:3] for r in A.article_neighbors(spark, sf001).select("query_ref", "rank", "neighbor_ref").collect()}
     assert len(whole & exact) > 0.99 * len(exact)
+
+
+def test_few_scores_of_a_tile_are_held_at_a_time(monkeypatch):
+    import pandas as pd
+    held = []
+    monkeypatch.setattr(retrieval, "SCORED_ROWS", 7)
+    scores = np.random.default_rng(6).integers(0, 9, (20, 30)).astype(float)
+    scores[3, 4], scores[5] = np.nan, 2.0
+
+    def score(start, end):
+        held.append(end - start)
+        return scores[start:end].copy()
+    found = retrieval._best_of_tile(pd.DataFrame({"id": range(20)}), pd.DataFrame({"id": range(30)}), score, 4, True)
+    known = np.where(np.isnan(scores), -np.inf, scores)
+    known[range(20), range(20)] = -np.inf
+    assert found.neighbor_id.tolist() == [c for row in known for c in np.argsort(-row, kind="stable")[:4]]
+    assert max(held) == 7
