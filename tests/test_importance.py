@@ -34,3 +34,18 @@ def test_long_rings_and_graphs_without_links(spark):
     assert {r.node: r.score for r in node_scores(nodes, links).collect()} == pytest.approx(exact_scores(ring), rel=1e-4)
     assert {r.score for r in node_scores(nodes, links.limit(0)).collect()} == {1 / 32}
     assert node_scores(nodes.limit(0), links).count() == 0
+
+
+def test_no_table_is_gathered_for_a_join(spark, monkeypatch):
+    from tessera.operators import importance
+    plans, store = [], importance.Scratch.table
+
+    def planned(tables, df, name):
+        if name != "nodes":  # numbering them gathers a row for each partition
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(tables, df, name)
+    monkeypatch.setattr(importance.Scratch, "table", planned)
+    nodes = spark.createDataFrame([(x,) for x in "abc"], "node string")
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b")], "src string, dst string")
+    assert importance.node_scores(nodes, links).count() == 3
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
