@@ -115,3 +115,18 @@ def test_few_scores_of_a_tile_are_held_at_a_time(monkeypatch):
     known[range(20), range(20)] = -np.inf
     assert found.neighbor_id.tolist() == [c for row in known for c in np.argsort(-row, kind="stable")[:4]]
     assert max(held) == 7
+
+
+def test_centroids_are_learned_by_many_tasks(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+    tasks, fit = [], KMeans.fit
+
+    def counted(self, data):
+        tasks.append(data.rdd.getNumPartitions())
+        return fit(self, data)
+
+    monkeypatch.setattr(KMeans, "fit", counted)
+    rows = [(i, [float(i % 7 + 1), float(i % 5 + 1)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "id long, vec array<double>").coalesce(1)
+    assert retrieval.train_centroids(vectors, 4).count() == 4
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
