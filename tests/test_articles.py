@@ -130,3 +130,17 @@ def test_centroids_are_learned_by_many_tasks(spark, monkeypatch):
     vectors = spark.createDataFrame(rows, "id long, vec array<double>").coalesce(1)
     assert retrieval.train_centroids(vectors, 4).count() == 4
     assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
+def test_unit_vectors_take_no_memory_beside_the_matrix():
+    import tracemalloc
+
+    import pandas as pd
+    vectors = np.random.default_rng(2).normal(size=(2000, 256)).astype("float32")
+    frame = pd.DataFrame({"vec": list(vectors), "norm": np.linalg.norm(vectors.astype(float), axis=1)})
+    tracemalloc.start()
+    unit = retrieval._unit_matrix(frame)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(np.linalg.norm(unit, axis=1), 1) and unit.dtype == float
+    assert peak < 1.2 * unit.nbytes
