@@ -1,9 +1,10 @@
-"""Streams whose result depends on the order of events, on Spark's watermark and keyed state.
+"""Streams whose result depends on the order of events, on Spark's watermark.
 
-Events wait in their key's state until the watermark says that nothing older can
-arrive, and are then handed on once, in order.  Ticks, rows without a key in a
-folder of their own, are read as part of the stream: one after the last event
-moves the watermark on, so ``end`` brings out what is still held back.
+Events wait in windows of their key until the watermark says that nothing older
+can arrive, and are then handed on once, with what was kept of the key's earlier
+events.  Ticks, rows without a key in a folder of their own, are read as part of
+the stream: one after the last event moves the watermark on, so ``end`` brings out
+what is still held back.
 """
 
 from __future__ import annotations
@@ -11,34 +12,32 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators import filters, telemetry
 from tessera.plans import messages as Q
 from tessera.plans.bus import SPEED_LIMIT_KMH
-from tessera.streaming.jobs import BUS_SCHEMA, QUEUE_SCHEMA, _run, _write_batch, read_stream
+from tessera.streaming.jobs import BUS_SCHEMA, QUEUE_SCHEMA, _read_or_none, _run, _write_batch, read_stream
 
 EVENT_SCHEMA = "key string, micros bigint, event_time timestamp, row string"
 MICROS = 1_000_000
 
 
 class OrderedStream:
-    """A stream of events ``(key, micros, event_time, row)`` folded per key in event-time order.
+    """A stream of events ``(key, micros, event_time, row)`` handed on per key in event-time order.
 
-    ``fold(state, rows)`` gets a key's state (JSON text, NULL at first) and its
-    due events in order, and returns the new state and output rows as JSON.
     Events are due once the watermark has passed the end of their window of
-    ``window`` seconds.  Progress, state and watermark live in the query's
-    checkpoint; ``sink`` gets every output row once.
+    ``window`` seconds.  Progress, waiting events and watermark live in the query's
+    checkpoint, and what is kept of each key in a table for each batch; ``sink``
+    gets every output row once.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, lateness: dt.timedelta, window: int = 0):
-        self.spark, self.sink, self.ticks = spark, f"{out_dir}/result", f"{out_dir}/ticks"
+    def __init__(self, spark: SparkSession, out_dir: str, lateness: dt.timedelta, window: int = 60):
+        self.spark, self.sink, self.kept, self.ticks = spark, f"{out_dir}/result", f"{out_dir}/kept", f"{out_dir}/ticks"
         self.lateness, self.window = lateness, window
         self._tick(0)
 
@@ -49,39 +48,37 @@ class OrderedStream:
             F.timestamp_micros(F.lit(micros).cast("bigint")).alias("event_time"), F.lit(None).cast("string").alias("row"))
         row.write.parquet(f"{self.ticks}/tick={uuid.uuid4().hex}")
 
-    def process(self, events: DataFrame, fold: Callable[[str | None, list[tuple[int, str]]], tuple[str | None, list[str]]],
-                sink: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
-        """Read all events there are, and write ``sink`` of the rows that have become final."""
+    def _kept_before(self, spark: SparkSession, number: int) -> DataFrame:
+        """What the last batch before ``number`` kept of each key."""
+        tables = _read_or_none(spark, self.kept)
+        last = tables.where(F.col("batch_id") < number).agg(F.max("batch_id")).first()[0] if tables else None
+        if last is None:
+            return spark.range(0).selectExpr("'' AS key", "id AS micros", "'' AS row")
+        return tables.where(F.col("batch_id") == last).drop("batch_id")
+
+    def process(self, events: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame],
+                keep: Callable[[DataFrame], DataFrame], sink: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+        """Read all events there are, and write what follows from those that have become final.
+
+        ``advance`` gets these events and what was kept of earlier ones, both as
+        ``(key, micros, row)``; from its result ``keep`` makes what is kept of every
+        key, and ``sink`` the output rows.
+        """
         ticks = (self.spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.ticks))
         stream = events.unionByName(ticks).withWatermark("event_time", f"{int(self.lateness.total_seconds())} seconds")
-        window = self.window * MICROS
-
-        def due(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            micros, rows, kept = state.get if state.exists else ([], [], None)
-            waiting = set(zip(micros, rows))
-            for frame in frames:
-                if key[0] is not None:
-                    waiting |= set(zip(frame["micros"].tolist(), frame["row"].tolist()))
-            limit = state.getCurrentWatermarkMs() * 1000
-            limit = limit // window * window if window else limit
-            ready = sorted(x for x in waiting if x[0] < limit)
-            waiting -= set(ready)
-            if ready:
-                kept, out = fold(kept, ready)
-                yield pd.DataFrame({"row": out})
-            if waiting or kept is not None:
-                state.update(([m for m, _ in waiting], [r for _, r in waiting], kept))
-                if waiting:
-                    end = min(waiting)[0]
-                    end = (end // window + 1) * window if window else end + 1
-                    state.setTimeoutTimestamp(max(end // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-            elif state.exists:
-                state.remove()
-
-        final = stream.groupBy("key").applyInPandasWithState(
-            due, "row string", "micros array<bigint>, rows array<string>, kept string", "append",
-            GroupStateTimeout.EventTimeTimeout)
-        _run(final, lambda batch, number: _write_batch(sink(batch), self.sink, number), checkpoint)
+        final = (stream.groupBy("key", F.window("event_time", f"{self.window} seconds"))
+                 .agg(F.collect_set(F.struct("micros", "row")).alias("events")))
+
+        def write(batch: DataFrame, number: int) -> None:
+            due = batch.where("key IS NOT NULL").select("key", F.inline("events"))
+            found = advance(due, self._kept_before(batch.sparkSession, number)).persist()
+            try:
+                _write_batch(keep(found), self.kept, number)
+                _write_batch(sink(found), self.sink, number)
+            finally:
+                found.unpersist()
+
+        _run(final, write, checkpoint)
 
     def end(self, latest: int | None) -> None:
         """No event up to ``latest`` (microseconds) comes any more; the next run brings out all of them."""
@@ -119,10 +116,10 @@ class SpeedExcessStream(OrderedStream):
                                 F.timestamp_micros("t").alias("event_time"),
                                 F.to_json(F.struct("vehicle_id", "t", "latitude", "longitude")).alias("row"))
 
-        def fold(last: str | None, ready: list[tuple[int, str]]) -> tuple[str, list[str]]:
-            rows = [r for _, r in ready]
-            latest = max(map(json.loads, rows), key=lambda r: (r["t"], r["latitude"], r["longitude"]))
-            return json.dumps(latest), [last, *rows] if last else rows
+        def latest(reports: DataFrame) -> DataFrame:
+            r = F.from_json("row", self.REPORT)
+            last = F.max_by(F.struct("micros", "row"), F.struct(r["t"], r["latitude"], r["longitude"]))
+            return reports.groupBy("key").agg(last.alias("last")).select("key", "last.*")
 
         def windows(batch: DataFrame) -> DataFrame:
             since = F.expr("timestampadd(MICROSECOND, r.t, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
@@ -130,7 +127,7 @@ class SpeedExcessStream(OrderedStream):
                      .select("r.vehicle_id", since.alias("time_received"), "r.latitude", "r.longitude"))
             return telemetry.speed_excess_windows(telemetry.vehicle_steps(chain), self.limit, self.minutes)
 
-        self.process(events, fold, windows, checkpoint)
+        self.process(events, DataFrame.unionByName, latest, windows, checkpoint)
 
     def close(self, source: str, checkpoint: str) -> None:
         """End of input: bring out the windows of all reports in ``source``."""
@@ -175,7 +172,17 @@ class LeasedCacheStream(OrderedStream):
             seen = {m: t for m, t in seen.items() if t >= ready[-1][0] - memory}
             return json.dumps((created, value, seen)), answers
 
-        self.process(events, fold, lambda batch: batch.select(F.from_json("row", Q.LOOKUP_SCHEMA).alias("r")).select("r.*"),
+        def answer(key: tuple, due: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
+            state, answers = kept["row"].iloc[0] if len(kept) else None, []
+            if len(due):
+                state, answers = fold(state, sorted(zip(due["micros"].tolist(), due["row"])))
+            return pd.DataFrame({"key": [key[0]], "row": [state], "answers": [answers]})
+
+        def advance(due: DataFrame, kept: DataFrame) -> DataFrame:
+            return due.groupBy("key").cogroup(kept.groupBy("key")).applyInPandas(answer, "key string, row string, answers array<string>")
+
+        self.process(events, advance, lambda found: found.select("key", F.lit(None).cast("bigint").alias("micros"), "row"),
+                     lambda found: found.select(F.explode("answers").alias("a")).select(F.from_json("a", Q.LOOKUP_SCHEMA).alias("r")).select("r.*"),
                      checkpoint)
 
     def close(self, source: str, checkpoint: str) -> None:

@@ -152,3 +152,11 @@ def test_task_loads_with_empty_batches_restarts_and_input_after_closing(spark, t
     got = sorted((r.uuid, r.status, r.rows_inserted) for r in job().result().collect())
     assert got == [("u1", "Succeeded", 1), ("u2", "Succeeded", 1), ("u3", "Failed", 0)]
     assert sorted((r.id, r.ref) for r in job().current_table().collect()) == [(5, "r0"), (6, "r1"), (7, "r2")]
+
+
+def test_waiting_reports_are_not_held_by_python(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordered, "_run", lambda stream, *rest: plans.append(stream._jdf.queryExecution().logical().toString()))
+    write_files(spark, str(tmp_path / "in"), jobs.BUS_SCHEMA, [(50.0, 10.0, dt.datetime(2026, 3, 2), 1, *[None] * 7)])
+    ordered.SpeedExcessStream(spark, str(tmp_path / "out")).run(str(tmp_path / "in"), str(tmp_path / "ck"))
+    assert len(plans) == 1 and "Pandas" not in plans[0] and "Python" not in plans[0]
