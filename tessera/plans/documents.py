@@ -62,20 +62,24 @@ def question_contexts(spark: SparkSession, tables_dir: str, k: int = CONTEXTS,
     question, and texts without words match nothing.
     """
     tables = Scratch(spark, "question_contexts")
-    docs = read_table(spark, tables_dir, "documents").select(F.struct("doc_id", "source").alias("doc"), "text")
-    chunks = R.chunk_tokens(docs, "doc", "text", CHUNK_SIZE, CHUNK_OVERLAP).select("doc.*", "start_token", "text")
-    # This key sorts like document and place; the text tells apart documents that share an id.
     unsigned = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(F.lit(-2**63))), 16, "0")
-    key = F.concat(unsigned, F.lpad(F.hex("start_token"), 8, "0"), F.hex(F.xxhash64("text", "source")))
-    chunks = tables.table(chunks.withColumn("id", key).dropDuplicates(["id"]), "chunks")
+    docs = read_table(spark, tables_dir, "documents").select(unsigned.alias("place"), F.struct("doc_id", "source").alias("doc"), "text")
+
+    def chunks(docs: DataFrame) -> DataFrame:
+        # The id sorts like document and place; the text tells apart documents that share an id.
+        key = F.concat("doc.place", F.lpad(F.hex("start_token"), 8, "0"), F.hex(F.xxhash64("text", "doc.doc.source")))
+        found = R.chunk_tokens(docs.select(F.struct("place", "doc").alias("doc"), "text"), "doc", "text", CHUNK_SIZE, CHUNK_OVERLAP)
+        return found.select(key.alias("id"), "doc.doc.*", "start_token", "text")
     questions = read_table(spark, tables_dir, "benchmark").where("item_id IS NOT NULL").select(F.col("item_id").alias("id"), "text")
 
     def vectors(texts: DataFrame, name: str) -> DataFrame:
-        found = tables.table(R.hashed_embedding(texts, "id", F.col("text"), CONTEXT_DIM).dropDuplicates(["id"]), name)
-        return R.unit_vectors(found, "id", "embedding", CONTEXT_DIM)
+        return tables.table(R.unit_vectors(R.word_vectors(texts, "id", F.col("text"), CONTEXT_DIM), "id", "embedding", CONTEXT_DIM), name)
 
-    found = R.nearest_within(vectors(questions, "questions"), vectors(chunks, "vectors"), k, max_distance)
-    return found.join(chunks, found.neighbor_id == chunks.id).select(
+    found = tables.table(R.nearest_within(vectors(questions, "questions"), vectors(chunks(docs), "vectors"), k, max_distance), "found")
+    # Only documents with a chunk among the closest are cut again for their texts.
+    named = docs.join(found.select(F.substring("neighbor_id", 1, 16).alias("place")).distinct(), "place", "left_semi")
+    texts = chunks(named).join(found.select(F.col("neighbor_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    return found.join(texts, found.neighbor_id == texts.id).select(
         F.col("query_id").alias("item_id"), "rank", "doc_id", "start_token", "source", "text", (1 - F.col("score")).alias("distance"))
 
 

@@ -145,3 +145,22 @@ def test_rare_and_common_terms_add_up(monkeypatch):
     score = retrieval._inner_products(*frames)
     want = sides[0] @ sides[1].T
     assert np.allclose(np.vstack((score(0, 5), score(5, 17))), np.where(want > 0, want, -np.inf))
+
+
+def test_embedding_moves_each_text_once(spark, capsys):
+    texts = spark.createDataFrame([(1, "red fish"), (1, "blue fish"), (2, "a"), (3, None), (None, "red fish")], "id long, text string")
+    found = hashed_embedding(texts, "id", texts.text, 64)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    rows = sorted((r.id or 0, list(r.embedding)) for r in found.collect())
+    whole = spark.createDataFrame([(1, "red fish blue fish")], "id long, text string")
+    (both,) = hashed_embedding(whole, "id", whole.text, 64).collect()
+    assert rows == [(0, [0.0] * 64), (1, list(both.embedding)), (1, list(both.embedding)), (2, [0.0] * 64), (3, [0.0] * 64)]
+
+
+def test_question_contexts_store_no_texts(spark, sf001, monkeypatch):
+    from tessera.sources.scratch import Scratch
+    stored, store = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda tables, df, name: stored.extend(df.columns) or store(tables, df, name))
+    assert D.question_contexts(spark, sf001).where("text IS NOT NULL").count() > 0
+    assert stored and "text" not in stored
