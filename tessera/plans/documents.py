@@ -37,11 +37,15 @@ def keyword_search(spark: SparkSession, tables_dir: str, k: int = SEARCH_K) -> D
     """Best ``k`` documents per benchmark query by TF-IDF cosine."""
     docs = documents(spark, tables_dir)
     counts = R.term_counts(docs, "doc_id", "text", materialize=True)
-    vocab = R.term_idf(docs, counts)
-    postings = R.tfidf_weights(counts, vocab)
+    tables = Scratch(spark, "keyword_search")
+    vocab = tables.table(R.term_idf(docs, counts), "vocabulary")
     queries = read_table(spark, tables_dir, "benchmark").select("item_id", "text")
-    q_counts = R.term_counts(queries, "item_id", "text")
-    q_weights = R.tfidf_weights(q_counts, vocab, id_col="item_id")
+    q_counts = R.term_counts(queries, "item_id", "text", materialize=True)
+    asked = tables.table(vocab.join(q_counts.select("term").distinct(), "term", "left_semi"), "asked")
+    q_weights = R.tfidf_weights(q_counts, asked, id_col="item_id")
+    # Every term counts for a document's length, but only terms of queries need a weight.
+    postings = counts.join(asked, "term").join(R.text_lengths(counts, vocab), "doc_id").select(
+        "doc_id", "term", (F.col("count") * F.col("idf") / F.col("length")).alias("weight"))
     top = R.sparse_topk(q_weights, postings, k, "item_id", "doc_id")
     return top.select("item_id", F.col("rank").cast("int"), "doc_id", "score")
 

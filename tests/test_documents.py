@@ -164,3 +164,22 @@ def test_question_contexts_store_no_texts(spark, sf001, monkeypatch):
     monkeypatch.setattr(Scratch, "table", lambda tables, df, name: stored.extend(df.columns) or store(tables, df, name))
     assert D.question_contexts(spark, sf001).where("text IS NOT NULL").count() > 0
     assert stored and "text" not in stored
+
+
+def test_keyword_search_weighs_only_terms_of_queries(spark, sf001, monkeypatch):
+    from tessera.operators import retrieval
+    monkeypatch.setattr(retrieval, "COMMON_WORDS", 50)  # so that rare terms count as well
+    weighed, search = [], retrieval.sparse_topk
+
+    def noted(queries, postings, *rest):
+        weighed.append({r.term for r in postings.select("term").distinct().collect()} - {r.term for r in queries.select("term").distinct().collect()})
+        return search(queries, postings, *rest)
+    monkeypatch.setattr(retrieval, "sparse_topk", noted)
+    assert_same(D.keyword_search(spark, sf001), D.KEYWORD_SEARCH_SQL, sf001)
+    assert weighed == [set()]
+
+
+def test_words_of_texts_that_share_an_id_count_together(spark):
+    from tessera.operators.retrieval import term_counts
+    texts = spark.createDataFrame([(1, "Red fish"), (1, "fish"), (2, "fish fish"), (3, None), (None, "red"), (None, "red")], "id long, text string")
+    assert {tuple(r) for r in term_counts(texts, "id", "text").collect()} == {(1, "red", 1), (1, "fish", 2), (2, "fish", 2), (None, "red", 2)}
