@@ -15,6 +15,7 @@ from tessera.sources.tables import read_table
 DIM = 1024
 NLIST = 1024
 NPROBE = 10
+LEAST_CELL = 0.5  # of the average; smaller cells would use up probes for few articles
 K = 5
 RELATED_K, MAX_DISTANCE = 3, 0.5
 REF = "opensearch_ref_id"
@@ -58,7 +59,7 @@ def build_ivf(spark: SparkSession, tables_dir: str, nlist: int = NLIST):
     its nearest one.  Returns ``(centroids DataFrame, centroid matrix, cells)``."""
     u = usable_vectors(spark, tables_dir)
     n = u.count()
-    cents = R.train_centroids(u, max(1, min(nlist, n)))
+    cents = R.train_centroids(u, max(1, min(nlist, n)), least=LEAST_CELL)
     matrix = R.load_centroids(cents)
     cells = R.assign_cells(u, matrix)
     return cents, matrix, cells

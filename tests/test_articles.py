@@ -132,6 +132,21 @@ def test_centroids_are_learned_by_many_tasks(spark, monkeypatch):
     assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
 
 
+def test_centroids_are_learned_from_a_bounded_share(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+    rows, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, data: rows.append(data.count()) or fit(self, data))
+    monkeypatch.setattr(retrieval, "TRAINED_PER_CELL", 20)
+    points = np.random.default_rng(5).normal(size=(900, 6))
+    vectors = retrieval.unit_vectors(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>"), "id", "v", 6)
+    assert retrieval.train_centroids(vectors, 10).count() == 10
+    assert 100 < rows[0] < 300
+    monkeypatch.setattr(retrieval, "TRAINED_PER_CELL", 90)
+    kept = retrieval.load_centroids(retrieval.train_centroids(vectors, 10, least=1.0))
+    cells = retrieval.assign_cells(vectors, kept).groupBy("cell").count().collect()
+    assert 1 <= len(kept) < 10 and all(r["count"] >= 90 for r in cells)
+
+
 def test_unit_vectors_take_no_memory_beside_the_matrix():
     import tracemalloc
 
